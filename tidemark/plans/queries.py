@@ -14,12 +14,14 @@ from tidemark.operators import alerts as al
 from tidemark.operators import distribution as dist
 from tidemark.operators import indicators as ind
 from tidemark.operators import ledger as led
+from tidemark.operators import model
 from tidemark.operators import quality as qual
 from tidemark.operators import runs
 from tidemark.operators import strategy as strat
 from tidemark.plans import tables as tb
 from tidemark.session import shared_folder
 from tidemark.sources import bars as src
+from tidemark.sources import panel, sinks
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str,
@@ -272,3 +274,123 @@ def alert_signal_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 def run_alert_summary(spark: SparkSession, root: str) -> DataFrame:
     return al.run_alert_summary(tb.run_requests(spark, root), tb.alert_outbox(spark, root))
+
+
+# Wide files, alignment and sinks.
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return tb.panel_lines(spark, root)
+
+
+def wide_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    return panel.wide_csv_scan(_lines(spark, root))
+
+
+def wide_to_long(spark: SparkSession, root: str) -> DataFrame:
+    return panel.wide_to_long(_lines(spark, root))
+
+
+def panel_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Write the long bars of the wide files and their rejected closes; return the bars."""
+    lines = _lines(spark, root)
+    _write_and_read(spark, panel.panel_rejects(lines), "panel_rejects")
+    return _write_and_read(spark, panel.panel_ingest(lines), "panel_bars")
+
+
+def panel_skipped_columns(spark: SparkSession, root: str) -> DataFrame:
+    return panel.panel_skipped_columns(_lines(spark, root))
+
+
+def panel_download_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    return panel.panel_download_reconcile(panel.panel_ingest(_lines(spark, root)),
+                                          tb.clean_bars(spark, root))
+
+
+def union_results(spark: SparkSession, root: str) -> DataFrame:
+    return panel.union_results(tb.clean_bars(spark, root), panel.panel_ingest(_lines(spark, root)))
+
+
+def first_run_symbols(spark: SparkSession, root: str) -> list[str]:
+    """The normalised symbols of the earliest run request: a short list to align."""
+    req = runs.normalized_requests(tb.run_requests(spark, root))
+    first = req.select(F.min("run_id")).scalar()
+    rows = req.filter(F.col("run_id") == first).select("symbol").distinct().orderBy("symbol")
+    return [r.symbol for r in rows.collect()]
+
+
+def align_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The wide panel of the first run's requested symbols over all their clean bars."""
+    return panel.align_wide(tb.clean_bars(spark, root), first_run_symbols(spark, root))
+
+
+def wide_csv_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide panel as CSV (replacing earlier output) and return it read back."""
+    path = shared_folder(spark, "csv", "wide_panel")
+    sinks.write_wide_csv(align_wide(spark, root), path)
+    return sinks.read_wide_csv(spark, path)
+
+
+def backtest_csv_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Write the backtest as CSV per symbol and return it read back with its schema."""
+    path = shared_folder(spark, "csv", "backtest")
+    sinks.write_backtest_csv(_backtest(spark, root), path)
+    return sinks.read_backtest_csv(spark, path)
+
+
+def report_stringify(spark: SparkSession, root: str) -> DataFrame:
+    return sinks.stringify(_ledger(spark, root))
+
+
+def report_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish trade log, summary and win ratio as text tables below a report root."""
+    ledger = _write_and_read(spark, _ledger(spark, root), "ledger")
+    report_root = shared_folder(spark, "reports")
+    return sinks.publish_reports(spark, {
+        "trade_log": led.trade_log_tail(ledger),
+        "summary": led.strategy_summary(ledger),
+        "win_ratio": led.win_ratio(ledger),
+    }, report_root)
+
+
+# The classifier.
+
+def _split(spark: SparkSession, root: str) -> DataFrame:
+    return model.chronological_split(model.ml_features(tb.clean_bars(spark, root)))
+
+
+def ml_features(spark: SparkSession, root: str) -> DataFrame:
+    return model.ml_features(tb.clean_bars(spark, root))
+
+
+def chronological_split(spark: SparkSession, root: str) -> DataFrame:
+    return _split(spark, root).select("symbol", "bar_date", "split")
+
+
+def tree_fit(spark: SparkSession, root: str) -> DataFrame:
+    return model.tree_fit(_split(spark, root).filter(F.col("split") == "train"))
+
+
+def _evaluation(spark: SparkSession, root: str):
+    bars = _write_and_read(spark, tb.clean_bars(spark, root), "clean_bars")
+    return model.evaluate(bars, shared_folder(spark, "models"))
+
+
+def tree_predict(spark: SparkSession, root: str) -> DataFrame:
+    return _evaluation(spark, root)["predictions"]
+
+
+def model_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return model.model_accuracy(_evaluation(spark, root)["metrics"])
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return model.confusion_matrix(_evaluation(spark, root)["metrics"])
+
+
+def model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fitted trees and write the evaluation table; return the evaluation."""
+    return _write_and_read(spark, _evaluation(spark, root)["evaluation"], "evaluation")
+
+
+def run_digest(spark: SparkSession, root: str) -> DataFrame:
+    return al.run_digest(model_evaluation(spark, root))

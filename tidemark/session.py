@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +63,32 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     can read them back.
     """
     return os.path.join(checkpoint_root(spark), *parts, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    The package is zipped once per application into the shared checkpoint
+    folder and registered with ``addPyFile``; clusters that install the
+    package on their executors lose nothing by it.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = shared_folder(spark, "code")
+    if "://" not in target or target.startswith("file:"):
+        local = target.removeprefix("file:")
+        os.makedirs(local, exist_ok=True)
+        archive = os.path.join(local, "tidemark.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
