@@ -18,10 +18,13 @@ from tidemark.operators import model
 from tidemark.operators import quality as qual
 from tidemark.operators import runs
 from tidemark.operators import strategy as strat
+from tidemark.plans import incremental
 from tidemark.plans import tables as tb
+from tidemark.plans.store import SymbolTable
 from tidemark.session import shared_folder
 from tidemark.sources import bars as src
 from tidemark.sources import panel, sinks
+from tidemark.streaming import bars as streams
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str,
@@ -313,7 +316,7 @@ def union_results(spark: SparkSession, root: str) -> DataFrame:
 def first_run_symbols(spark: SparkSession, root: str) -> list[str]:
     """The normalised symbols of the earliest run request: a short list to align."""
     req = runs.normalized_requests(tb.run_requests(spark, root))
-    first = req.select(F.min("run_id")).scalar()
+    first = req.select(F.min("run_id")).first()[0]
     rows = req.filter(F.col("run_id") == first).select("symbol").distinct().orderBy("symbol")
     return [r.symbol for r in rows.collect()]
 
@@ -394,3 +397,53 @@ def model_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 def run_digest(spark: SparkSession, root: str) -> DataFrame:
     return al.run_digest(model_evaluation(spark, root))
+
+
+# Incremental and streaming maintenance.
+
+def _days_per_batch(spark: SparkSession, root: str, batches: int) -> int:
+    raw = tb.raw_bars(spark, root)
+    days = raw.select(F.countDistinct(F.to_date("fetched_at"))).first()[0] or 1
+    return max(1, -(-days // batches))
+
+
+def bar_upsert_merge(spark: SparkSession, root: str, batches: int = 6) -> DataFrame:
+    """Merge the download log into a stored bars table batch by batch (whole fetch days)."""
+    base = shared_folder(spark, "upsert")
+    return incremental.upsert_batches(
+        spark, tb.raw_bars(spark, root), f"{base}/bars", f"{base}/_commits",
+        days_per_batch=_days_per_batch(spark, root, batches))
+
+
+def backtest_incremental(spark: SparkSession, root: str, batches: int = 6) -> DataFrame:
+    """Keep a stored backtest current batch by batch; return the final stored backtest."""
+    base = shared_folder(spark, "incremental")
+    incremental.upsert_batches(
+        spark, tb.raw_bars(spark, root), f"{base}/bars", f"{base}/_commits",
+        days_per_batch=_days_per_batch(spark, root, batches),
+        backtest_path=f"{base}/backtest")
+    return SymbolTable(spark, f"{base}/backtest", strat.BACKTEST_SCHEMA).read()
+
+
+def _download_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.read_download_stream(spark, root, pattern="bar_fetches.parquet")
+
+
+def bar_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    base = shared_folder(spark, "stream")
+    return streams.bar_stream_ingest(spark, _download_stream(spark, root), f"{base}/bars",
+                                     f"{base}/_checkpoint")
+
+
+def indicator_stream_update(spark: SparkSession, root: str) -> DataFrame:
+    base = shared_folder(spark, "stream")
+    return streams.indicator_stream_update(spark, _download_stream(spark, root),
+                                           f"{base}/bars", f"{base}/indicators",
+                                           f"{base}/_checkpoint")
+
+
+def streaming_signal_alerts(spark: SparkSession, root: str) -> DataFrame:
+    base = shared_folder(spark, "stream")
+    return streams.streaming_signal_alerts(spark, _download_stream(spark, root),
+                                           f"{base}/bars", f"{base}/alerts",
+                                           f"{base}/_checkpoint")
