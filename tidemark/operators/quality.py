@@ -179,3 +179,35 @@ SELECT l.symbol, l.last_bar_date, l.last_fetched_at,
        ((SELECT max(no) FROM d) - d.no)::BIGINT AS days_behind
 FROM l JOIN d ON d.bar_date = l.last_bar_date
 """
+
+# Reference SQL for the per-symbol quality report, over views bar_fetches and
+# bars (the clean bars).
+SYMBOL_DATA_QUALITY_SQL = r"""
+WITH raw AS (
+  SELECT *, upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS nsym,
+         coalesce(regexp_full_match(regexp_replace(close, '^\s+|\s+$', '', 'g'),
+                                    '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  AND isfinite(try_cast(regexp_replace(close, '^\s+|\s+$', '', 'g') AS DOUBLE)),
+                  false) AS valid
+  FROM bar_fetches
+), per_raw AS (
+  SELECT nsym AS symbol, count(*) AS raw_rows, count(DISTINCT fetch_id) AS fetches,
+         count(*) FILTER (WHERE NOT valid) AS invalid_close_rows,
+         count(*) FILTER (WHERE symbol <> nsym) AS variant_rows
+  FROM raw GROUP BY nsym
+), per_distinct AS (
+  SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, count(*) AS n
+  FROM (SELECT DISTINCT * FROM bar_fetches) GROUP BY 1
+), cover AS (
+  SELECT symbol, count(*) AS bars, min(bar_date) AS first_date, max(bar_date) AS last_date,
+         count(*) FILTER (WHERE volume = 0) AS zero_volume_bars,
+         count(*) FILTER (WHERE volume IS NULL) AS null_volume_bars
+  FROM bars GROUP BY symbol
+)
+SELECT p.symbol, p.raw_rows::BIGINT AS raw_rows, (p.raw_rows - d.n)::BIGINT AS repeated_rows,
+       p.fetches::BIGINT AS fetches, p.invalid_close_rows::BIGINT AS invalid_close_rows,
+       p.variant_rows::BIGINT AS variant_rows, coalesce(c.bars, 0)::BIGINT AS bars,
+       c.first_date, c.last_date, coalesce(c.zero_volume_bars, 0)::BIGINT AS zero_volume_bars,
+       coalesce(c.null_volume_bars, 0)::BIGINT AS null_volume_bars
+FROM per_raw p JOIN per_distinct d USING (symbol) LEFT JOIN cover c USING (symbol)
+"""

@@ -126,3 +126,28 @@ SELECT DISTINCT r.run_id, b.symbol, b.bar_date, b.open, b.high, b.low, b.close,
        b.adj_close, b.volume
 FROM r JOIN bars b ON b.symbol = r.symbol AND b.bar_date >= r.ws AND b.bar_date < r.we
 """
+
+# Reference SQL for request validation, over views run_requests, instruments
+# and bars (the clean bars).
+RUN_REQUEST_VALIDATION_SQL = r"""
+WITH r AS (
+  SELECT run_id, upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, as_of,
+         coalesce(lookback_days, 180)::INTEGER AS lookback_days
+  FROM run_requests
+), g AS (
+  SELECT run_id, symbol, as_of, lookback_days, count(*)::BIGINT AS rows,
+         (as_of - lookback_days * INTERVAL 1 DAY)::DATE AS window_start, as_of AS window_end
+  FROM r GROUP BY ALL
+), c AS (
+  SELECT g.run_id, g.symbol, g.as_of, g.lookback_days, count(b.bar_date) AS n
+  FROM g LEFT JOIN bars b
+    ON b.symbol = g.symbol AND b.bar_date >= g.window_start AND b.bar_date < g.window_end
+  GROUP BY ALL
+)
+SELECT g.run_id, g.symbol, g.as_of, g.lookback_days, g.rows, g.window_start, g.window_end,
+       CASE WHEN i.symbol IS NULL THEN 'unknown_symbol' WHEN c.n = 0 THEN 'no_bars'
+            ELSE 'ok' END AS status,
+       (CASE WHEN i.symbol IS NOT NULL AND c.n > 0 THEN c.n ELSE 0 END)::BIGINT AS bars
+FROM g JOIN c USING (run_id, symbol, as_of, lookback_days)
+LEFT JOIN (SELECT DISTINCT symbol FROM instruments) i ON i.symbol = g.symbol
+"""

@@ -163,3 +163,16 @@ def align_wide(bars: DataFrame, symbols: list[str]) -> DataFrame:
         *[F.first(col).alias(name) for name, col in fields.items()])
     names = ["Date"] + [f"{name}_{s}" for s in symbols for name in fields]
     return pivot.toDF(*names).orderBy("Date")
+
+
+# Reference SQL for the cell scan, over a view named panel_lines.
+WIDE_CSV_SCAN_SQL = """
+WITH h AS (SELECT file_id, string_split(line, ',') AS names FROM panel_lines WHERE line_no = 1),
+d AS (SELECT file_id, line_no, string_split(line, ',') AS cells FROM panel_lines WHERE line_no > 1),
+x AS (
+  SELECT d.file_id, d.line_no, try_strptime(d.cells[1], '%Y-%m-%d')::DATE AS bar_date,
+         h.names, d.cells, unnest(generate_series(2, len(h.names))) AS i
+  FROM d JOIN h USING (file_id)
+)
+SELECT file_id, line_no, bar_date, names[i] AS column_name, nullif(cells[i], '') AS cell FROM x
+"""
