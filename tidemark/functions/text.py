@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any kind (spaces, tabs, line breaks).
-_EDGE_SPACE = r"^\s+|\s+$"
+# The white-space characters stripped from both ends of raw text: space, tab,
+# line feed, vertical tab, form feed and carriage return.
+_SPACE_CHARS = " \t\n\u000b\f\r"
 
 # A finite decimal number: optional sign, digits with an optional fraction,
 # optional exponent. NaN, infinity, words and thousands separators fail.
@@ -19,7 +20,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove white space at both ends of a string column."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(_SPACE_CHARS))
 
 
 def normalize_symbol(c: Column | str) -> Column:
@@ -34,11 +35,17 @@ def is_valid_number(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Parse text as a finite double; null for anything that is not one."""
+    """Parse text as a finite double; null for anything that is not one.
+
+    The cast runs first and rejects most bad text cheaply; the pattern then
+    rules out forms the cast accepts but a decimal number may not have
+    (NaN, infinity, type suffixes, hexadecimal).
+    """
     text = strip_space(c)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(finite, value)
+    value = text.try_cast("double")
+    ok = (value.isNotNull() & (F.abs(value) < F.lit(float("inf")))
+          & text.rlike(NUMBER_PATTERN))
+    return F.when(ok, value)
 
 
 def parse_whole_number(c: Column | str) -> Column:

@@ -7,8 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.sources.bars import ingest_bars, read_table
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster has cores.
+
+    Row-level parsing runs in the scan's tasks. A large log has many splits
+    and is left as it is; a log stored as one or two row groups would
+    otherwise be parsed by one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_bars(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "bar_fetches")
+    return spread_scan(read_table(spark, root, "bar_fetches"))
 
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:

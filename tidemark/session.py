@@ -9,12 +9,18 @@ import zipfile
 from pyspark.sql import SparkSession
 
 # Settings every job in the library relies on: UTC dates, AQE for runtime
-# partition coalescing and skew-join splitting, Arrow for the pandas stages.
+# re-planning and skew-join splitting, Arrow for the pandas stages.
+# Byte-based partition coalescing is off: the per-symbol window stages are
+# bound by CPU, not bytes, and merging their shuffle partitions by size would
+# leave cores idle; ``spark.sql.shuffle.partitions`` sets their width.
+# Case mapping uses the JVM rules (symbols are ASCII), which is several
+# times faster than the ICU rules for upper-casing.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
