@@ -114,3 +114,33 @@ def test_trade_log_tail_keeps_last_rows(spark):
     tail = led.trade_log_tail(led.trade_ledger(strat.backtest(df)))
     counts = {r.symbol: r.n for r in tail.groupBy("symbol").agg(F.count("*").alias("n")).collect()}
     assert counts == {"A": 100, "B": 200, "C": 200}
+
+
+def test_parameter_sweep_matches_single_backtests(spark):
+    # Made-up closes for the test: a saw-tooth and a ramp with a flat stretch.
+    saw = [100.0 + ((i * 7) % 23) - (i % 5) * 0.5 for i in range(260)]
+    flat = [50.0] * 40 + [50.0 + 0.3 * i for i in range(220)]
+    df = bars_frame(spark, saw, "A").unionByName(bars_frame(spark, flat, "B"))
+    lengths = [(10, 30), (20, 50)]
+    out = strat.strategy_parameter_sweep(df, [45, 50], [55, 60], lengths)
+    got = {(r.symbol, r.buy_below, r.sell_above, r.sma_short, r.sma_long):
+           (r.buy_bars, r.sell_bars, r.total_strategy_return, r.final_growth)
+           for r in out.collect()}
+    assert len(got) == 2 * 2 * 2 * 2
+    for short, long in lengths:
+        for b in (45, 50):
+            for s in (55, 60):
+                params = strat.RuleParams(buy_below=b, sell_above=s, sma_short=short,
+                                          sma_long=long)
+                bt = strat.backtest(df, params)
+                rows = bt.groupBy("symbol").agg(
+                    F.count_if("buy_signal").alias("buys"),
+                    F.count_if("sell_signal").alias("sells"),
+                    F.coalesce(F.sum("strategy_return"), F.lit(0.0)).alias("total"),
+                    F.max_by("cumulative_strategy_return", "bar_date").alias("growth"),
+                ).collect()
+                for r in rows:
+                    buys, sells, total, growth = got[(r.symbol, b, s, short, long)]
+                    assert (buys, sells) == (r.buys, r.sells)
+                    assert total == pytest.approx(r.total)
+                    assert growth == pytest.approx(r.growth)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.indicators import (
-    running_window, series_window, with_daily_return, with_indicators,
+    running_window, series_window, with_daily_return, with_indicators, with_sma,
 )
 
 BACKTEST_COLUMNS = [
@@ -182,42 +182,66 @@ def strategy_parameter_sweep(bars: DataFrame, buy_levels=None, sell_levels=None,
                              lengths=None) -> DataFrame:
     """Backtest a grid of thresholds and average lengths; one row per symbol and combination.
 
-    RSI does not depend on the grid and each pair of lengths needs its own
-    averages, so the bars are computed once per pair of lengths and the
-    threshold grid is expanded as rows by a generator over the literal grid
-    (no join), and the combination joins the key of every later window.
+    Every combination is a set of columns on the same per-symbol rows: RSI
+    and each distinct average length are computed once, then each
+    combination's signals, position and strategy return are window columns
+    over the same partitioning and ordering. The per-symbol totals are one
+    aggregate that the partitioning already satisfies, unpivoted into one row
+    per combination. The sweep therefore sorts the bars once and costs a
+    single exchange, however large the grid; the rows are never multiplied
+    by the grid size.
+
+    The final growth is the product of ``1 + strategy_return`` over the
+    symbol's bars, taken in date order, and is null when the last bar has no
+    strategy return, as in the backtest's last cumulative value.
     """
     buy_levels = buy_levels or PARAMETER_GRID_BUY
     sell_levels = sell_levels or PARAMETER_GRID_SELL
     lengths = lengths or PARAMETER_GRID_LENGTHS
-    grid = F.array(*[
-        F.struct(F.lit(int(b)).alias("buy_below"), F.lit(int(s)).alias("sell_above"))
-        for b in buy_levels for s in sell_levels])
-    results = []
-    base = bars.select("symbol", "bar_date", "close")
-    for short, long in lengths:
-        ind = with_indicators(base, sma_short=short, sma_long=long,
-                              short_name="__sma_s", long_name="__sma_l")
-        expanded = ind.select("*", F.inline(grid))
-        buy = (F.col("rsi") < F.col("buy_below")) & (F.col("__sma_s") > F.col("__sma_l"))
-        sell = (F.col("rsi") > F.col("sell_above")) & (F.col("__sma_s") < F.col("__sma_l"))
-        sig = expanded.withColumns({
-            "buy_signal": F.coalesce(buy, F.lit(False)),
-            "sell_signal": F.coalesce(sell, F.lit(False)),
-        })
-        keys = ["symbol", "buy_below", "sell_above"]
-        pos = with_position(sig, keys)
-        summary = pos.groupBy(*keys).agg(
-            F.count_if("buy_signal").alias("buy_bars"),
-            F.count_if("sell_signal").alias("sell_bars"),
-            F.coalesce(F.sum("strategy_return"), F.lit(0.0)).alias("total_strategy_return"),
-            F.max_by("cumulative_strategy_return", "bar_date").alias("final_growth"),
-        )
-        results.append(summary.select(
-            "symbol", "buy_below", "sell_above", F.lit(short).alias("sma_short"),
-            F.lit(long).alias("sma_long"), "buy_bars", "sell_bars",
-            "total_strategy_return", "final_growth"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    distinct = sorted({n for pair in lengths for n in pair})
+    out = with_indicators(bars.select("symbol", "bar_date", "close"),
+                          sma_short=distinct[0], sma_long=distinct[-1],
+                          short_name=f"__sma_{distinct[0]}",
+                          long_name=f"__sma_{distinct[-1]}")
+    for n in distinct[1:-1]:
+        out = with_sma(out, n, f"__sma_{n}")
+    w = series_window()
+    wc = running_window()
+    out = with_daily_return(out).withColumn("__rn", F.row_number().over(w))
+    combos = [(int(b), int(s), int(short), int(long))
+              for short, long in lengths for b in buy_levels for s in sell_levels]
+    signals = {}
+    for i, (b, s, short, long) in enumerate(combos):
+        sma_s, sma_l = F.col(f"__sma_{short}"), F.col(f"__sma_{long}")
+        signals[f"__buy{i}"] = F.coalesce((F.col("rsi") < b) & (sma_s > sma_l), F.lit(False))
+        signals[f"__sell{i}"] = F.coalesce((F.col("rsi") > s) & (sma_s < sma_l), F.lit(False))
+    out = out.withColumns(signals)
+    out = out.withColumns({
+        f"__pos{i}": F.last(F.when(F.col("__rn") == 1, F.lit(0))
+                            .when(F.col(f"__buy{i}"), F.lit(1))
+                            .when(F.col(f"__sell{i}"), F.lit(0)), ignorenulls=True).over(wc)
+        for i in range(len(combos))})
+    out = out.withColumns({
+        f"__ret{i}": F.col("daily_return") * F.lag(f"__pos{i}").over(w)
+        for i in range(len(combos))})
+    aggs = []
+    for i in range(len(combos)):
+        ret = F.col(f"__ret{i}")
+        aggs += [
+            F.count_if(f"__buy{i}").alias(f"__buys{i}"),
+            F.count_if(f"__sell{i}").alias(f"__sells{i}"),
+            F.coalesce(F.sum(ret), F.lit(0.0)).alias(f"__total{i}"),
+            F.product(F.lit(1.0) + ret).alias(f"__growth{i}"),
+            F.max_by(ret, "bar_date").alias(f"__last{i}"),
+        ]
+    summary = out.groupBy("symbol").agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(b).alias("buy_below"), F.lit(s).alias("sell_above"),
+                 F.lit(short).alias("sma_short"), F.lit(long).alias("sma_long"),
+                 F.col(f"__buys{i}").alias("buy_bars"),
+                 F.col(f"__sells{i}").alias("sell_bars"),
+                 F.col(f"__total{i}").alias("total_strategy_return"),
+                 F.when(F.col(f"__last{i}").isNotNull(),
+                        F.col(f"__growth{i}")).alias("final_growth"))
+        for i, (b, s, short, long) in enumerate(combos)])
+    return summary.select("symbol", F.inline(rows))
