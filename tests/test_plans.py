@@ -23,6 +23,20 @@ def test_backtest_over_stored_bars_has_one_exchange_and_no_python(spark, scratch
     assert "ReadSchema: struct<symbol:string,bar_date:date,close:double>" in plan
 
 
+def test_parameter_sweep_has_one_exchange(spark, scratch_dir):
+    from helpers import bars_frame
+    path = f"{scratch_dir}/sweep_bars"
+    bars_frame(spark, [100.0 + (i % 13) for i in range(300)]).write.parquet(path)
+    bars = spark.read.parquet(path)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(strat.strategy_parameter_sweep(bars))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange") == 1
+    assert "Python" not in plan and "ArrowEval" not in plan
+
+
 def test_scan_prunes_columns(spark, scratch_dir):
     from helpers import bars_frame
     path = f"{scratch_dir}/bars"
