@@ -8,8 +8,10 @@ import pytest
 
 from tidemark.operators import alerts as al
 from tidemark.operators import indicators as ind
+from tidemark.operators import ledger as led
 from tidemark.operators import quality as qual
 from tidemark.operators import runs
+from tidemark.operators import strategy as strat
 from tidemark.plans import queries as q
 from tidemark.sources import bars as src
 from tidemark.sources import panel
@@ -95,3 +97,49 @@ def test_rsi_and_macd_match_recursive_walk(spark, duck):
             assert r == pytest.approx(er, rel=1e-10, abs=1e-10)
         if m is not None:
             assert m == pytest.approx(em, rel=1e-9, abs=1e-9)
+
+
+# Queries whose values derive from RSI; the recursive walk and the blocked
+# EMA agree to rounding, so floats compare with a relative tolerance.
+DERIVED_CASES = {
+    "backtest": (q.backtest, strat.BACKTEST_SQL, ["symbol", "bar_date"]),
+    "trade_ledger": (q.trade_ledger, led.TRADE_LEDGER_SQL, ["symbol", "bar_date"]),
+    "buy_signal": (q.buy_signal, strat.BACKTEST_SQL, ["symbol", "bar_date"]),
+    "sell_signal": (q.sell_signal, strat.BACKTEST_SQL, ["symbol", "bar_date"]),
+    "position": (q.position, strat.BACKTEST_SQL, ["symbol", "bar_date"]),
+    "signal_prices": (q.signal_prices, strat.BACKTEST_SQL, ["symbol", "bar_date"]),
+    "strategy_return": (q.strategy_return, strat.BACKTEST_SQL, ["symbol", "bar_date"]),
+    "cumulative_return": (q.cumulative_return, strat.BACKTEST_SQL, ["symbol", "bar_date"]),
+    "last_buy_price": (q.last_buy_price, led.TRADE_LEDGER_SQL, ["symbol", "bar_date"]),
+    "buy_pnl": (q.buy_pnl, led.TRADE_LEDGER_SQL, ["symbol", "bar_date"]),
+    "sell_pnl": (q.sell_pnl, led.TRADE_LEDGER_SQL, ["symbol", "bar_date"]),
+    "return_pnl_fallback": (q.return_pnl_fallback, led.TRADE_LEDGER_SQL, ["symbol", "bar_date"]),
+    "strategy_summary": (q.strategy_summary, led.STRATEGY_SUMMARY_SQL, ["symbol"]),
+    "win_ratio": (q.win_ratio, led.WIN_RATIO_SQL, ["symbol"]),
+}
+
+
+def same_value(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return a == pytest.approx(b, rel=1e-9, abs=1e-9)
+    return normalise(a) == normalise(b)
+
+
+@pytest.mark.parametrize("name", sorted(DERIVED_CASES))
+def test_rsi_derived_query_matches_reference_sql(spark, duck, name):
+    folder, con = duck
+    query, sql, key = DERIVED_CASES[name]
+    df = query(spark, folder)
+    cols = df.columns
+    expected = con.sql(f"SELECT {', '.join(cols)} FROM ({over_clean_bars(sql)})").fetchall()
+    got = df.collect()
+    assert len(got) == len(expected)
+    at = [cols.index(k) for k in key]
+    exp = {tuple(r[i] for i in at): r for r in expected}
+    assert len(exp) == len(expected)
+    for row in got:
+        other = exp[tuple(row[i] for i in at)]
+        for c, a, b in zip(cols, row, other):
+            assert same_value(a, b), (name, c, row, other)

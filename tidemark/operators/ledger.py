@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.indicators import running_window, series_window
-from tidemark.operators.strategy import BACKTEST_COLUMNS
+from tidemark.operators.strategy import BACKTEST_COLUMNS, BACKTEST_SQL
 
 LEDGER_COLUMNS = [*BACKTEST_COLUMNS, "last_buy_price", "pnl", "win"]
 
@@ -173,3 +173,48 @@ def signal_forward_hit_rate(bt: DataFrame) -> DataFrame:
         "sell_bars", "sell_hits",
         F.try_divide(F.col("sell_hits").cast("double"), F.col("sell_bars")).alias("sell_hit_rate"),
     )
+
+
+# Reference SQL for the trade ledger of the standard rule, over a view of
+# clean bars named bars.
+TRADE_LEDGER_SQL = f"""
+WITH bt AS ({BACKTEST_SQL}),
+l AS (
+  SELECT *, last_value(buy_price IGNORE NULLS) OVER (
+              PARTITION BY symbol ORDER BY bar_date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_buy_price
+  FROM bt
+), legs AS (
+  SELECT *,
+    CASE WHEN buy_signal THEN coalesce(buy_price - coalesce(lag(last_buy_price) OVER (
+           PARTITION BY symbol ORDER BY bar_date), 0), 0) ELSE 0 END AS buy_pnl,
+    CASE WHEN sell_signal THEN coalesce(sell_price - coalesce(last_buy_price, 0), 0)
+         ELSE 0 END AS sell_pnl
+  FROM l
+), mode AS (
+  SELECT coalesce(bool_or(buy_signal), false) AND coalesce(bool_or(sell_signal), false)
+           AS by_price
+  FROM bt
+), p AS (
+  SELECT legs.*, CASE WHEN (SELECT by_price FROM mode) THEN
+                   CASE WHEN buy_signal THEN buy_pnl WHEN sell_signal THEN sell_pnl ELSE 0 END
+                 ELSE strategy_return * 100 END AS pnl,
+         CASE WHEN (SELECT by_price FROM mode) THEN 'price' ELSE 'return' END AS pnl_mode
+  FROM legs
+)
+SELECT *, coalesce(pnl > 0, false) AS win FROM p
+"""
+
+# Reference SQL for the per-symbol summary, over the ledger SQL above.
+STRATEGY_SUMMARY_SQL = f"""
+SELECT symbol, coalesce(sum(pnl), 0) AS total_pnl,
+       coalesce(sum(strategy_return), 0) AS total_strategy_return,
+       count(*) FILTER (WHERE buy_signal) AS trades
+FROM ({TRADE_LEDGER_SQL}) GROUP BY symbol
+"""
+
+# Reference SQL for the win ratio, over the ledger SQL above.
+WIN_RATIO_SQL = f"""
+SELECT symbol, avg(CAST(win AS INTEGER)) AS win_ratio
+FROM ({TRADE_LEDGER_SQL}) GROUP BY symbol
+"""

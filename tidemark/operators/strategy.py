@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.indicators import (
-    running_window, series_window, with_daily_return, with_indicators, with_sma,
+    RSI_MACD_SQL, running_window, series_window, with_daily_return, with_indicators, with_sma,
 )
 
 BACKTEST_COLUMNS = [
@@ -245,3 +245,51 @@ def strategy_parameter_sweep(bars: DataFrame, buy_levels=None, sell_levels=None,
                         F.col(f"__growth{i}")).alias("final_growth"))
         for i, (b, s, short, long) in enumerate(combos)])
     return summary.select("symbol", F.inline(rows))
+
+
+# Reference SQL for the full backtest of the standard rule, over a view of
+# clean bars named bars. RSI comes from the recursive walk, so this checks the
+# blocked EMA as well as the rule.
+BACKTEST_SQL = f"""
+WITH ind AS ({RSI_MACD_SQL}),
+s AS (
+  SELECT b.symbol, b.bar_date, b.close, i.rsi,
+    CASE WHEN count(b.close) OVER w20 = 20 THEN
+      CASE WHEN min(b.close) OVER w20 = max(b.close) OVER w20 THEN min(b.close) OVER w20
+           ELSE avg(b.close) OVER w20 END END AS sma_20,
+    CASE WHEN count(b.close) OVER w50 = 50 THEN
+      CASE WHEN min(b.close) OVER w50 = max(b.close) OVER w50 THEN min(b.close) OVER w50
+           ELSE avg(b.close) OVER w50 END END AS sma_50,
+    row_number() OVER w AS rn,
+    CASE WHEN lag(b.close) OVER w = 0 THEN NULL
+         ELSE b.close / lag(b.close) OVER w - 1 END AS daily_return
+  FROM bars b JOIN ind i ON b.symbol = i.symbol AND b.bar_date = i.bar_date
+  WINDOW w AS (PARTITION BY b.symbol ORDER BY b.bar_date),
+         w20 AS (PARTITION BY b.symbol ORDER BY b.bar_date
+                 ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY b.symbol ORDER BY b.bar_date
+                 ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+), sig AS (
+  SELECT *, coalesce(rsi < 50 AND sma_20 > sma_50, false) AS buy_signal,
+            coalesce(rsi > 55 AND sma_20 < sma_50, false) AS sell_signal
+  FROM s
+), pos AS (
+  SELECT *, CAST(last_value(CASE WHEN rn = 1 THEN 0 WHEN buy_signal THEN 1
+                                 WHEN sell_signal THEN 0 END IGNORE NULLS) OVER (
+                   PARTITION BY symbol ORDER BY bar_date
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS position
+  FROM sig
+), ret AS (
+  SELECT *, CASE WHEN rn > 1 AND buy_signal THEN close END AS buy_price,
+            CASE WHEN rn > 1 AND NOT buy_signal AND sell_signal THEN close END AS sell_price,
+            daily_return * lag(position) OVER (PARTITION BY symbol ORDER BY bar_date)
+              AS strategy_return
+  FROM pos
+)
+SELECT symbol, bar_date, close, rsi, sma_20, sma_50, buy_signal, sell_signal, position,
+       buy_price, sell_price, daily_return, strategy_return,
+       CASE WHEN strategy_return IS NOT NULL THEN product(1 + strategy_return) OVER (
+         PARTITION BY symbol ORDER BY bar_date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cumulative_strategy_return
+FROM ret
+"""
