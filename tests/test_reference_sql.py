@@ -41,6 +41,9 @@ CASES = {
     "alert_retry_queue": (q.alert_retry_queue, al.ALERT_RETRY_QUEUE_SQL),
     "run_alert_summary": (q.run_alert_summary, al.RUN_ALERT_SUMMARY_SQL),
     "wide_csv_scan": (q.wide_csv_scan, panel.WIDE_CSV_SCAN_SQL),
+    "clean_close": (q.clean_close, src.CLEAN_CLOSE_SQL),
+    "ohlcv_project": (q.ohlcv_project, src.OHLCV_PROJECT_SQL),
+    "bullish_crossover": (q.bullish_crossover, over_clean_bars(ind.BULLISH_CROSSOVER_SQL)),
 }
 
 
@@ -116,6 +119,13 @@ DERIVED_CASES = {
     "return_pnl_fallback": (q.return_pnl_fallback, led.TRADE_LEDGER_SQL, ["symbol", "bar_date"]),
     "strategy_summary": (q.strategy_summary, led.STRATEGY_SUMMARY_SQL, ["symbol"]),
     "win_ratio": (q.win_ratio, led.WIN_RATIO_SQL, ["symbol"]),
+    "signal_breadth": (q.signal_breadth, strat.SIGNAL_BREADTH_SQL, ["bar_date"]),
+    "portfolio_daily_return": (q.portfolio_daily_return, strat.PORTFOLIO_DAILY_RETURN_SQL,
+                               ["bar_date"]),
+    "latest_signal_screen": (q.latest_signal_screen, strat.LATEST_SIGNAL_SCREEN_SQL, ["symbol"]),
+    "signal_forward_hit_rate": (q.signal_forward_hit_rate, led.SIGNAL_FORWARD_HIT_RATE_SQL,
+                                ["symbol"]),
+    "trade_log_tail": (q.trade_log_tail, led.TRADE_LOG_TAIL_SQL, ["symbol", "bar_date"]),
 }
 
 

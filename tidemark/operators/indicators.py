@@ -217,3 +217,11 @@ SELECT symbol, bar_date,
   CASE WHEN rn < 26 THEN NULL ELSE e12 - e26 END AS macd
 FROM r
 """
+
+# Reference SQL for bullish crossovers, over a view of clean bars named bars.
+BULLISH_CROSSOVER_SQL = f"""
+SELECT symbol, bar_date,
+  coalesce(sma_20 > sma_50 AND lag(sma_20) OVER w <= lag(sma_50) OVER w, false)
+    AS bullish_crossover
+FROM ({SMA_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)
+"""

@@ -218,3 +218,26 @@ WIN_RATIO_SQL = f"""
 SELECT symbol, avg(CAST(win AS INTEGER)) AS win_ratio
 FROM ({TRADE_LEDGER_SQL}) GROUP BY symbol
 """
+
+# Reference SQL for the signal hit rates, over clean bars.
+SIGNAL_FORWARD_HIT_RATE_SQL = f"""
+WITH t AS (
+  SELECT *, CASE WHEN lead(close) OVER (PARTITION BY symbol ORDER BY bar_date) > close
+                 THEN 1 ELSE 0 END AS target
+  FROM ({BACKTEST_SQL})
+), c AS (
+  SELECT symbol, count(*) FILTER (WHERE buy_signal) AS buy_bars,
+         count(*) FILTER (WHERE buy_signal AND target = 1) AS buy_hits,
+         count(*) FILTER (WHERE sell_signal) AS sell_bars,
+         count(*) FILTER (WHERE sell_signal AND target = 0) AS sell_hits
+  FROM t GROUP BY symbol
+)
+SELECT symbol, buy_bars, buy_hits, buy_hits / nullif(buy_bars, 0) AS buy_hit_rate,
+       sell_bars, sell_hits, sell_hits / nullif(sell_bars, 0) AS sell_hit_rate
+FROM c
+"""
+
+# Reference SQL for the last 500 ledger rows, over clean bars.
+TRADE_LOG_TAIL_SQL = f"""
+SELECT * FROM ({TRADE_LEDGER_SQL}) ORDER BY symbol DESC, bar_date DESC LIMIT 500
+"""

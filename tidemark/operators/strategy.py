@@ -293,3 +293,36 @@ SELECT symbol, bar_date, close, rsi, sma_20, sma_50, buy_signal, sell_signal, po
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cumulative_strategy_return
 FROM ret
 """
+
+# Reference SQL for the daily breadth of the standard rule, over clean bars.
+SIGNAL_BREADTH_SQL = f"""
+SELECT bar_date, count(*) AS symbols,
+       count(*) FILTER (WHERE buy_signal) AS buy_symbols,
+       count(*) FILTER (WHERE sell_signal) AS sell_symbols,
+       count(*) FILTER (WHERE position = 1) AS long_symbols
+FROM ({BACKTEST_SQL}) GROUP BY bar_date
+"""
+
+# Reference SQL for the equal-weight portfolio of the standard rule, over clean bars.
+PORTFOLIO_DAILY_RETURN_SQL = f"""
+WITH d AS (
+  SELECT bar_date, count(*) AS symbols, count(*) FILTER (WHERE prev_pos = 1) AS invested,
+         avg(strategy_return) AS mean_strategy_return
+  FROM (SELECT *, lag(position) OVER (PARTITION BY symbol ORDER BY bar_date) AS prev_pos
+        FROM ({BACKTEST_SQL}))
+  GROUP BY bar_date
+)
+SELECT *, CASE WHEN mean_strategy_return IS NOT NULL THEN product(1 + mean_strategy_return)
+            OVER (ORDER BY bar_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          END AS growth
+FROM d
+"""
+
+# Reference SQL for the latest-bar signal screen, over clean bars.
+LATEST_SIGNAL_SCREEN_SQL = f"""
+SELECT symbol, bar_date, CASE WHEN buy_signal THEN 'BUY' ELSE 'SELL' END AS side,
+       close, rsi, sma_20, sma_50
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC) AS k
+      FROM ({BACKTEST_SQL}))
+WHERE k = 1 AND (buy_signal OR sell_signal)
+"""

@@ -144,3 +144,24 @@ WHERE close IS NULL
                             '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
    OR NOT isfinite(try_cast(regexp_replace(close, '^\s+|\s+$', '', 'g') AS DOUBLE))
 """
+
+# Reference SQL for the rows with a valid close, over a view named bar_fetches.
+CLEAN_CLOSE_SQL = r"""
+SELECT fetch_id, upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, bar_date,
+       try_cast(regexp_replace(close, '^\s+|\s+$', '', 'g') AS DOUBLE) AS close
+FROM bar_fetches
+WHERE regexp_full_match(regexp_replace(close, '^\s+|\s+$', '', 'g'),
+                        '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+  AND isfinite(try_cast(regexp_replace(close, '^\s+|\s+$', '', 'g') AS DOUBLE))
+"""
+
+# Reference SQL for the projected raw rows, over a view named bar_fetches.
+OHLCV_PROJECT_SQL = r"""
+SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, bar_date, open, high, low,
+       CASE WHEN regexp_full_match(regexp_replace(close, '^\s+|\s+$', '', 'g'),
+                                   '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(try_cast(regexp_replace(close, '^\s+|\s+$', '', 'g') AS DOUBLE))
+            THEN try_cast(regexp_replace(close, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS close,
+       adj_close, volume
+FROM bar_fetches
+"""
