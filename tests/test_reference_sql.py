@@ -9,6 +9,7 @@ import pytest
 from tidemark.operators import alerts as al
 from tidemark.operators import indicators as ind
 from tidemark.operators import ledger as led
+from tidemark.operators import model
 from tidemark.operators import quality as qual
 from tidemark.operators import runs
 from tidemark.operators import strategy as strat
@@ -44,6 +45,7 @@ CASES = {
     "clean_close": (q.clean_close, src.CLEAN_CLOSE_SQL),
     "ohlcv_project": (q.ohlcv_project, src.OHLCV_PROJECT_SQL),
     "bullish_crossover": (q.bullish_crossover, over_clean_bars(ind.BULLISH_CROSSOVER_SQL)),
+    "skipped_symbols": (q.skipped_symbols, over_clean_bars(runs.SKIPPED_SYMBOLS_SQL)),
 }
 
 
@@ -126,6 +128,12 @@ DERIVED_CASES = {
     "signal_forward_hit_rate": (q.signal_forward_hit_rate, led.SIGNAL_FORWARD_HIT_RATE_SQL,
                                 ["symbol"]),
     "trade_log_tail": (q.trade_log_tail, led.TRADE_LOG_TAIL_SQL, ["symbol", "bar_date"]),
+    "ml_features": (q.ml_features, model.ML_FEATURES_SQL, ["symbol", "bar_date"]),
+    "chronological_split": (q.chronological_split, model.CHRONOLOGICAL_SPLIT_SQL,
+                            ["symbol", "bar_date"]),
+    "sector_summary": (q.sector_summary, led.SECTOR_SUMMARY_SQL, ["sector", "exchange"]),
+    "alert_signal_reconcile": (q.alert_signal_reconcile, al.ALERT_SIGNAL_RECONCILE_SQL,
+                               ["symbol", "bar_date", "side"]),
 }
 
 

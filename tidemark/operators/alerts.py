@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalize_symbol
+from tidemark.operators.strategy import BACKTEST_SQL
 
 ALERT_KEY = ["symbol", "bar_date", "side"]
 
@@ -208,3 +209,29 @@ SELECT coalesce(r.run_id, b.run_id) AS run_id, coalesce(r.n, 0)::BIGINT AS reque
        coalesce(b.unknown_attempts, 0)::BIGINT AS unknown_attempts
 FROM r FULL JOIN b ON r.run_id = b.run_id
 """
+
+
+# Reference SQL for the outbox reconciliation with the standard rule's signals,
+# over clean bars and a view named alert_outbox.
+ALERT_SIGNAL_RECONCILE_SQL = f"""
+WITH sig AS (
+  SELECT DISTINCT symbol, bar_date, CASE WHEN buy_signal THEN 'BUY' ELSE 'SELL' END AS side
+  FROM ({BACKTEST_SQL}) WHERE buy_signal OR sell_signal
+), box AS (
+  SELECT symbol, bar_date, side, count(*) AS attempts,
+         coalesce(bool_or(delivered IS TRUE), false) AS delivered
+  FROM alert_outbox GROUP BY symbol, bar_date, side
+), j AS (
+  SELECT coalesce(sig.symbol, box.symbol) AS symbol,
+         coalesce(sig.bar_date, box.bar_date) AS bar_date,
+         coalesce(sig.side, box.side) AS side,
+         sig.symbol IS NOT NULL AS is_signal, box.attempts, box.delivered
+  FROM sig FULL OUTER JOIN box
+    ON sig.symbol = box.symbol AND sig.bar_date = box.bar_date AND sig.side = box.side
+)
+SELECT symbol, bar_date, side,
+       CASE WHEN NOT is_signal THEN 'stale' WHEN attempts IS NULL THEN 'never_attempted'
+            ELSE 'undelivered' END AS state,
+       coalesce(attempts, 0) AS attempts, coalesce(delivered, false) AS delivered
+FROM j WHERE NOT is_signal OR attempts IS NULL OR NOT delivered
+"""

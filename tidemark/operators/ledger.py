@@ -241,3 +241,19 @@ FROM c
 TRADE_LOG_TAIL_SQL = f"""
 SELECT * FROM ({TRADE_LEDGER_SQL}) ORDER BY symbol DESC, bar_date DESC LIMIT 500
 """
+
+# Reference SQL for the sector roll-up, over clean bars and a view named instruments.
+SECTOR_SUMMARY_SQL = f"""
+WITH s AS ({STRATEGY_SUMMARY_SQL}), r AS ({WIN_RATIO_SQL}),
+p AS (
+  SELECT s.symbol, s.trades, s.total_pnl, s.total_strategy_return, r.win_ratio,
+         CASE WHEN i.exchange IS NULL THEN 'Unknown' ELSE coalesce(i.sector, 'Unknown') END
+           AS sector,
+         coalesce(i.exchange, 'Unknown') AS exchange
+  FROM s LEFT JOIN r ON s.symbol = r.symbol LEFT JOIN instruments i ON s.symbol = i.symbol
+)
+SELECT sector, exchange, count(*) AS symbols, CAST(sum(trades) AS BIGINT) AS trades,
+       sum(total_pnl) AS total_pnl, avg(total_strategy_return) AS mean_strategy_return,
+       avg(win_ratio) AS mean_win_ratio
+FROM p GROUP BY sector, exchange
+"""

@@ -151,3 +151,20 @@ SELECT g.run_id, g.symbol, g.as_of, g.lookback_days, g.rows, g.window_start, g.w
 FROM g JOIN c USING (run_id, symbol, as_of, lookback_days)
 LEFT JOIN (SELECT DISTINCT symbol FROM instruments) i ON i.symbol = g.symbol
 """
+
+# Reference SQL for requested symbols without bars in their window, over views
+# run_requests and bars (the clean bars).
+SKIPPED_SYMBOLS_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT run_id, upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol,
+         as_of - coalesce(lookback_days, 180) * INTERVAL 1 DAY AS ws, as_of AS we
+  FROM run_requests
+), hit AS (
+  SELECT DISTINCT r.run_id, r.symbol
+  FROM r JOIN bars b ON b.symbol = r.symbol AND b.bar_date >= r.ws AND b.bar_date < r.we
+)
+SELECT DISTINCT r.run_id, r.symbol,
+       CASE WHEN r.symbol IN (SELECT symbol FROM bars) THEN 'no_bars_in_window'
+            ELSE 'unknown' END AS reason
+FROM r WHERE NOT EXISTS (SELECT 1 FROM hit WHERE hit.run_id = r.run_id AND hit.symbol = r.symbol)
+"""
