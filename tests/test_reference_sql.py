@@ -33,6 +33,7 @@ CASES = {
     "data_freshness": (q.data_freshness, over_clean_bars(qual.DATA_FRESHNESS_SQL)),
     "symbol_data_quality": (q.symbol_data_quality, over_clean_bars(qual.SYMBOL_DATA_QUALITY_SQL)),
     "sma": (q.sma, over_clean_bars(ind.SMA_SQL)),
+    "rsi": (q.rsi, over_clean_bars(ind.RSI_SQL)),
     "daily_return": (q.daily_return, over_clean_bars(ind.DAILY_RETURN_SQL)),
     "next_bar_label": (q.next_bar_label, over_clean_bars(ind.NEXT_BAR_LABEL_SQL)),
     "bars_lookback_scan": (q.bars_lookback_scan, over_clean_bars(runs.BARS_LOOKBACK_SCAN_SQL)),

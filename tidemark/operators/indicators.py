@@ -225,3 +225,6 @@ SELECT symbol, bar_date,
     AS bullish_crossover
 FROM ({SMA_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)
 """
+
+# Reference SQL for RSI(14) alone, from the recursive walk above.
+RSI_SQL = f"SELECT symbol, bar_date, rsi FROM ({RSI_MACD_SQL})"
