@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import os
+import re
 import uuid
 import zipfile
 
@@ -22,7 +24,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -49,15 +50,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names.
 
-    When the session names none, a folder below the session's warehouse
-    directory (shared table storage) is used and registered as the
-    checkpoint folder.
+    A session on one machine may leave it unset; a folder below its warehouse
+    directory is then registered as the checkpoint folder. On a cluster such a
+    folder could be local to each machine, so an unset folder is an error.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if value:
         return value
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    value = warehouse.rstrip("/") + "/_checkpoints"
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(value)
     return value
 
@@ -71,6 +73,30 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), *parts, uuid.uuid4().hex)
 
 
+def write_shared_file(spark: SparkSession, path: str, data: bytes) -> str:
+    """Write a small file through Hadoop's file systems, so that any scheme works."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+    return path
+
+
+def _package_archive() -> bytes:
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    return buffer.getvalue()
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -78,23 +104,10 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of every executor.
 
     The package is zipped once per application into the shared checkpoint
-    folder and registered with ``addPyFile``; clusters that install the
-    package on their executors lose nothing by it.
+    folder, whatever its file system, and registered with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = shared_folder(spark, "code")
-    if "://" not in target or target.startswith("file:"):
-        local = target.removeprefix("file:")
-        os.makedirs(local, exist_ok=True)
-        archive = os.path.join(local, "tidemark.zip")
-        with zipfile.ZipFile(archive, "w") as zf:
-            for folder, _, files in os.walk(package_dir):
-                for name in files:
-                    if name.endswith(".py") or name.endswith(".sql"):
-                        full = os.path.join(folder, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-        sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    if sc.applicationId not in _SHIPPED:
+        sc.addPyFile(write_shared_file(spark, shared_folder(spark, "code") + "/tidemark.zip",
+                                       _package_archive()))
+        _SHIPPED.add(sc.applicationId)

@@ -36,8 +36,13 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_backtest_csv(bt: DataFrame, path: str) -> None:
-    """Write the backtest as CSV with a header, one folder per symbol, replacing earlier output."""
-    bt.write.mode("overwrite").partitionBy("symbol").option("header", True) \
+    """Write the backtest as CSV with a header, one folder per symbol.
+
+    All earlier output goes, also that of symbols which no longer occur,
+    whatever overwrite mode the session has.
+    """
+    bt.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("symbol").option("header", True) \
         .option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
