@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, sharding, token_count, url_filter
+from tidemark.llm import byte_bpe, credentials, sharding, token_count, url_filter
 from tidemark.llm.common import pick, python_stage
 from tidemark.llm.url_filter import Rule
+from tidemark.session import checkpoint_root
 from tidemark.sources.bars import read_table
 
 URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"),
@@ -49,3 +50,10 @@ def document_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode_ids(F.col("ids"), encoded, ranks), 256).alias("decoded_sha256"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts per kind and all spans."""
+    checkpoint_root(spark)
+    return credentials.secret_report(
+        credentials.find_secrets(read_table(spark, root, "documents")))
