@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, credentials, sharding, token_count, url_filter
+from tidemark.llm import byte_bpe, credentials, language, postings, sharding, token_count
+from tidemark.llm import url_filter
 from tidemark.llm.common import pick, python_stage
 from tidemark.llm.url_filter import Rule
 from tidemark.session import checkpoint_root
@@ -57,3 +58,30 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     return credentials.secret_report(
         credentials.find_secrets(read_table(spark, root, "documents")))
+
+
+def _remainder(parts: int):
+    """A part of 0 to ``parts`` - 1 for each document, by the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = pick(read_table(spark, root, "documents"), "doc_id", "text", "lang")
+    model = language.fit(docs.filter(_remainder(3) != 1))
+    return language.identify(docs, model).select(
+        "doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how much of them.
+
+    A document counts as contaminated if a twentieth of its words or more stand in
+    windows that it shares with an item.
+    """
+    found = postings.benchmark_overlap(read_table(spark, root, "documents"),
+                                       read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
