@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, credentials, language, postings, sharding, token_count
-from tidemark.llm import url_filter
+from tidemark.llm import (byte_bpe, credentials, language, near_copies, postings, sharding,
+                          token_count, url_filter)
 from tidemark.llm.common import pick, python_stage
 from tidemark.llm.url_filter import Rule
 from tidemark.session import checkpoint_root
@@ -53,6 +53,12 @@ def document_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(byte_bpe.decode_ids(F.col("ids"), encoded, ranks), 256).alias("decoded_sha256"))
 
 
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the class of equal and nearly equal documents it belongs to."""
+    checkpoint_root(spark)
+    return near_copies.find_copies(read_table(spark, root, "documents"))
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts per kind and all spans."""
     checkpoint_root(spark)
