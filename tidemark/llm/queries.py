@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (byte_bpe, credentials, language, near_copies, postings, sharding,
-                          token_count, url_filter)
+from tidemark.llm import (byte_bpe, credentials, language, near_copies, pivot_index, postings,
+                          sharding, token_count, url_filter)
 from tidemark.llm.common import pick, python_stage
 from tidemark.llm.url_filter import Rule
 from tidemark.session import checkpoint_root
@@ -24,6 +24,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def nearest_embeddings(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """For every twentieth embedding, the ``k`` others with the highest inner product.
+
+    Components count in whole 64ths. Vectors that are null or hold a null or
+    non-finite component take no part.
+    """
+    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = (pick(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+               .select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+               .filter(F.col("vector").isNotNull() & finite)
+               .withColumn("vector", F.transform("vector", lambda x: F.floor(x * 64))))
+    return (pivot_index.top_products(vectors, "id % 20 = 0", k)
+            .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
+
+
 def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
     """All documents dealt to shards by their id."""
     python_stage(spark, 10_000)
