@@ -121,3 +121,16 @@ def secret_report(found: DataFrame) -> DataFrame:
              for k, name in enumerate(KINDS[:3])]
     return found.select("doc_id", *count, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                         _listed(F.concat("base", "linked")).alias("spans"))
+
+
+def mask_secrets(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
+    """``text`` with ``mark`` in place of each span; spans that overlap get one mark."""
+    done = F.aggregate(
+        F.array_sort(spans), F.struct(F.lit(0).alias("end"), F.lit("").alias("out")),
+        lambda s, span: F.struct(
+            F.greatest(s["end"], span["end"]).alias("end"),
+            F.when(span["start"] < s["end"], s["out"]).otherwise(F.concat(
+                s["out"], F.substring(text, s["end"] + 1, span["start"] - s["end"]), F.lit(mark)))
+            .alias("out")))
+    return F.when(F.size(spans) > 0, F.concat(
+        done["out"], F.substring(text, done["end"] + 1, F.length(text)))).otherwise(text)

@@ -13,8 +13,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import pick, python_stage
@@ -162,26 +163,30 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     return LanguageModel(languages, idf, np.frombuffer(packed["weights"]).reshape(BUCKETS, -1))
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (its probability) of every whole text.
+def predicted(text: Column, docs: DataFrame, model: LanguageModel) -> Column:
+    """``lang`` and ``score`` (its probability) of a text column of ``docs``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if
-    the model has no language. Rows that repeat are judged each.
+    the model has no language.
     """
     python_stage(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("lang string, score double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
-        for batch in batches:
-            found = [known.predict(t) if t is not None and known.languages else (UNKNOWN, 0.0)
-                     for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64())],
-                ["doc_id", "lang_pred", "score"])
+        for texts in batches:
+            yield pd.DataFrame([known.predict(t) if t is not None and known.languages
+                                else (UNKNOWN, 0.0) for t in texts], columns=["lang", "score"])
+
+    return run(F.when(text.rlike(r"\p{L}"), text))
 
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` of every whole text; see ``predicted``.
+
+    Rows that repeat are judged each.
+    """
     rows = pick(docs, "doc_id", "text")
-    key = rows.schema["doc_id"].dataType.simpleString()
-    return (rows.withColumn("text", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
-            .mapInArrow(run, f"doc_id {key}, lang_pred string, score double"))
+    return (rows.select("doc_id", predicted(F.col("text"), rows, model).alias("found"))
+            .select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score"))

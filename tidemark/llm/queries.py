@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (byte_bpe, credentials, language, near_copies, pivot_index, postings,
-                          sharding, token_count, url_filter)
+                          sharding, token_count, toxicity, url_filter)
 from tidemark.llm.common import pick, python_stage
 from tidemark.llm.url_filter import Rule
 from tidemark.session import checkpoint_root
@@ -94,15 +94,26 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
 
 
-def document_benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
-    """Which documents hold passages of benchmark items, and how much of them.
+def is_contaminated():
+    """Whether a twentieth of a document's words or more stand in benchmark items."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
-    A document counts as contaminated if a twentieth of its words or more stand in
-    windows that it shares with an item.
-    """
+
+def document_benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how much of them."""
     found = postings.benchmark_overlap(read_table(spark, root, "documents"),
                                        read_table(spark, root, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+        is_contaminated().alias("contaminated"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labels."""
+    docs = read_table(spark, root, "documents")
+    labels = pick(read_table(spark, root, "labels"), "doc_id", "toxic")
+    model = toxicity.fit(docs, labels.filter(_remainder(4) != 2))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
