@@ -220,7 +220,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
                                     F.col("root.doc_id").alias("near_id"))
     equal = texts.select("node.digest", F.col("node.doc_id").alias("equal_id"))
     classes = equal.join(near, "digest", "left").select(
-        "digest", F.coalesce("near_id", "equal_id").alias("class_id"))
+        "digest", F.coalesce("near_id", "equal_id").alias("class_id")).checkpoint()
     return (sketched.select("doc_id", "digest").join(classes, "digest", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
             .withColumn("is_copy", ~F.col("doc_id").eqNullSafe(F.col("class_id"))))
