@@ -17,7 +17,7 @@ from tidemark.session import shared_folder
 from tidemark.sources.bars import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-LEAST_CONFIDENCE = 0.5  # a language must be likelier than all others together
+LEAST_CONFIDENCE = 0.35  # texts in two languages reach it, texts in none do not
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
