@@ -1,6 +1,9 @@
+import datetime
 import os
 import shutil
 
+import pytest
+
 from tidemark.operators import strategy as strat
 from tidemark.plans import incremental
 from tidemark.plans.store import SymbolTable
@@ -53,3 +56,52 @@ def test_stream_restart_equals_full_rebuild(spark, data_root, scratch_dir):
     assert _sorted(got) == _sorted(full)
     alerts = SymbolTable(spark, tables["alerts"], ALERTS_SCHEMA).read()
     assert _sorted(alerts) == _sorted(signal_alerts(strat.backtest(full)))
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@pytest.mark.parametrize("kept_writes", [1, 2, 3, 4])
+def test_job_stopped_after_any_write_catches_up(spark, scratch_dir, monkeypatch, kept_writes):
+    def download(fetch, closes):  # made-up bars; the second download restates and adds some
+        return [(fetch, "AAA", datetime.date(2024, 1, 1) + datetime.timedelta(days=i), 1.0, 1.0, 1.0, str(c),
+                 1.0, 1, datetime.datetime(2024, 6, fetch)) for i, c in enumerate(closes)]
+    raw = spark.createDataFrame(download(1, range(10, 16)) + download(2, range(20, 28)), streams.RAW_SCHEMA)
+    paths = f"{scratch_dir}/bars", f"{scratch_dir}/log"
+    publish, left = SymbolTable._publish, [kept_writes]
+
+    def stopping(table, manifest):
+        if not left[0]:
+            raise Stop
+        left[0] -= 1
+        publish(table, manifest)
+        if not left[0]:
+            raise Stop
+    monkeypatch.setattr(SymbolTable, "_publish", stopping)
+    with pytest.raises(Stop):
+        incremental.upsert_batches(spark, raw, *paths, days_per_batch=1, backtest_path=f"{scratch_dir}/bt")
+    monkeypatch.setattr(SymbolTable, "_publish", publish)
+    bars = incremental.upsert_batches(spark, raw, *paths, days_per_batch=1, backtest_path=f"{scratch_dir}/bt")
+    full = src.ingest_bars(raw)
+    assert _sorted(bars) == _sorted(full)
+    stored = SymbolTable(spark, f"{scratch_dir}/bt", strat.BACKTEST_SCHEMA).read()
+    assert _sorted(stored) == _sorted(strat.backtest(full))
+
+
+def test_stopped_stream_refreshes_indicators(spark, scratch_dir, monkeypatch):
+    rows = [(1, "AAA", datetime.date(2024, 1, d), 1.0, 1.0, 1.0, str(d), 1.0, 1, datetime.datetime(2024, 6, 1))
+            for d in range(1, 9)]  # made-up bars
+    spark.createDataFrame(rows, streams.RAW_SCHEMA).write.parquet(f"{scratch_dir}/in")
+    args = [f"{scratch_dir}/{n}" for n in ("bars", "indicators", "ck")]
+    replace = SymbolTable.replace_symbols
+
+    def stopping(*_):
+        raise Stop
+    monkeypatch.setattr(SymbolTable, "replace_symbols", stopping)
+    with pytest.raises(Exception):
+        streams.indicator_stream_update(spark, streams.read_download_stream(spark, f"{scratch_dir}/in"), *args)
+    monkeypatch.setattr(SymbolTable, "replace_symbols", replace)
+    got = streams.indicator_stream_update(
+        spark, streams.read_download_stream(spark, f"{scratch_dir}/in"), *args)
+    assert got.count() == 8

@@ -6,13 +6,15 @@ batch is cleaned as in the full ingest and merged into the stored clean bars
 brought up to date for the symbols the batch touched: their rows from the
 first changed bar on are recomputed from the stored bars and replaced.
 
-A small commit log records every finished batch. A rerun skips committed
-batches and resumes at the first uncommitted one; replaying a batch whose
-commit was lost changes nothing, since both updates are idempotent.
+A small commit log records every finished day. A rerun skips committed days and
+resumes at the first uncommitted one. If a job stops after it stored a batch's bars
+and before it refreshed the backtest, the rerun finds the batch's own rows in the
+stored bars; it takes them for changes as well and refreshes the backtest then.
 """
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,28 +25,27 @@ from tidemark.plans.store import SymbolTable
 from tidemark.sources.bars import CLEAN_BARS_SCHEMA, merge_bars, valid_rows
 
 
-def batch_days(raw: DataFrame, days_per_batch: int = 1) -> list[tuple[str, str]]:
-    """The batches of a download log: consecutive groups of ``fetched_at`` days.
+# Fetch days that one batch takes when there is a backlog.
+DAYS_PER_BATCH = 366
 
-    Returns (first_day, last_day) pairs as ISO dates, in order. The list is
-    one entry per batch, bounded by the calendar.
+
+def batch_days(raw: DataFrame, days_per_batch: int, done: set[str] = frozenset()) -> list[list[str]]:
+    """The days of ``fetched_at`` not in ``done``, in order, split into batches.
+
+    Days are ISO dates. The list is bounded by the calendar.
     """
-    days = [r[0] for r in raw.select(F.to_date("fetched_at").alias("d")).distinct()
+    days = [r["d"].isoformat() for r in raw.select(F.to_date("fetched_at").alias("d")).distinct()
             .orderBy("d").collect()]
-    out = []
-    for i in range(0, len(days), days_per_batch):
-        group = days[i:i + days_per_batch]
-        out.append((group[0].isoformat(), group[-1].isoformat()))
-    return out
+    left = [d for d in days if d not in done]
+    return [left[i:i + days_per_batch] for i in range(0, len(left), days_per_batch)]
 
 
-def batch_rows(raw: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    d = F.to_date("fetched_at")
-    return raw.filter((d >= F.lit(first_day).cast("date")) & (d <= F.lit(last_day).cast("date")))
+def batch_rows(raw: DataFrame, days: list[str]) -> DataFrame:
+    return raw.filter(F.to_date("fetched_at").isin([datetime.date.fromisoformat(d) for d in days]))
 
 
 class CommitLog:
-    """Names of committed batches, one marker file per batch in a shared folder."""
+    """Names of committed days, one marker file each in a shared folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -63,35 +64,36 @@ class CommitLog:
         self._fs.create(self._Path(os.path.join(self.path, name)), True).close()
 
 
-def _changed(before: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per symbol, the first bar_date whose stored bar the batch replaces or adds."""
-    best = merge_bars(before.limit(0), incoming)
-    joined = best.alias("n").join(before.alias("o"), ["symbol", "bar_date"], "left")
-    newer = (F.col("o.fetched_at").isNull()
-             | (F.struct(F.col("n.fetched_at"), F.col("n.fetch_id"))
-                > F.struct(F.col("o.fetched_at"), F.col("o.fetch_id"))))
-    return joined.filter(newer).groupBy("symbol").agg(F.min("bar_date").alias("from_date"))
+def changed_from(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per symbol, the first bar_date whose stored bar the batch adds, replaces or has written.
+
+    A stored bar from the very download that arrives counts as changed: it may have been
+    stored by a job that stopped before it refreshed what depends on it.
+    """
+    best = merge_bars(incoming.limit(0), incoming)
+    joined = best.alias("n").join(stored.alias("o"), ["symbol", "bar_date"], "left")
+    wins = (F.col("o.fetched_at").isNull()
+            | (F.struct(F.col("n.fetched_at"), F.col("n.fetch_id"))
+               >= F.struct(F.col("o.fetched_at"), F.col("o.fetch_id"))))
+    return joined.filter(wins).groupBy("symbol").agg(F.min("bar_date").alias("from_date"))
 
 
 def upsert_batches(spark: SparkSession, raw: DataFrame, bars_path: str, log_path: str,
-                   days_per_batch: int = 1, backtest_path: str | None = None,
+                   days_per_batch: int = DAYS_PER_BATCH, backtest_path: str | None = None,
                    params: RuleParams = RuleParams()) -> DataFrame:
-    """Merge every uncommitted batch into the stored bars (and backtest); return the bars."""
+    """Merge every uncommitted day into the stored bars (and backtest); return the bars."""
     bars = SymbolTable(spark, bars_path, CLEAN_BARS_SCHEMA)
     bt_table = SymbolTable(spark, backtest_path, BACKTEST_SCHEMA) if backtest_path else None
     log = CommitLog(spark, log_path)
-    done = log.committed()
-    for first, last in batch_days(raw, days_per_batch):
-        name = f"{first}_{last}"
-        if name in done:
-            continue
-        incoming = valid_rows(batch_rows(raw, first, last))
+    for days in batch_days(raw, days_per_batch, log.committed()):
+        incoming = valid_rows(batch_rows(raw, days))
         if bt_table is not None:
-            changed = _changed(bars.read(), incoming).checkpoint()
+            changed = changed_from(bars.read(), incoming).checkpoint()
         bars.upsert(incoming, merge_bars)
         if bt_table is not None:
             _refresh_backtest(bars.read(), bt_table, changed, params)
-        log.commit(name)
+        for day in days:
+            log.commit(day)
     return bars.read()
 
 

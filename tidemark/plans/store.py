@@ -1,84 +1,114 @@
-"""Symbol-keyed Parquet tables that are updated in place, one bucket at a time.
-
-A table is partitioned by ``bucket = pmod(xxhash64(symbol), buckets)``. An
-update rewrites only the buckets it touches, with Spark's dynamic partition
-overwrite; all other buckets are left alone. The rows to write are fixed by
-a reliable checkpoint before the overwrite, because they are computed from
-the same folders they replace. Every touched bucket keeps one marker row
-(null symbol), so a bucket whose last rows are deleted is still rewritten;
-readers drop the markers.
-
-Updates are idempotent: replaying the same update leaves the same table,
-which is what makes the batch and streaming jobs restartable.
+"""Symbol-keyed Parquet tables that are updated bucket by bucket and survive a stop.
+
+A table is split by ``bucket = pmod(xxhash64(symbol), buckets)``. Its files are never
+changed. An update writes the new rows of the buckets that it touches to a folder of
+their own and then publishes a manifest, a small file that names the folder of every
+bucket. The manifest appears under its final name in one step, so readers see the
+table before or after an update, and a job that stops in between leaves the table as
+it was.
+
+The number of buckets is kept with the table. It bounds how much of the table an
+update of one symbol rewrites, and how many tasks write at once.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 16
+from tidemark.session import write_shared_file
+
+DEFAULT_BUCKETS = 64
 
 
-def bucket_of(symbol: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
+def bucket_of(symbol: Column | str, buckets: int) -> Column:
     c = F.col(symbol) if isinstance(symbol, str) else symbol
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
 class SymbolTable:
-    """A bucketed Parquet table keyed by symbol (and more key columns)."""
+    """A bucketed Parquet table keyed by symbol (and more key columns).
+
+    ``buckets`` holds for a new table; a stored one keeps its own number.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str,
                  buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.schema = T._parse_datatype_string(schema)
         self.columns = [f.name for f in self.schema.fields]
-        self.buckets = buckets
-
-    def _file_schema(self) -> T.StructType:
-        return T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType())])
-
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return False
-        return any(s.getPath().getName().startswith("bucket=") for s in fs.listStatus(hpath))
-
-    def read_with_bucket(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self._file_schema())
-        df = self.spark.read.schema(self._file_schema()).parquet(self.path)
-        return df.filter(F.col("symbol").isNotNull())
+        self._new_buckets = buckets
+        self._made: list[str] = []
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(
+            spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _manifest(self) -> dict:
+        """The latest manifest: its version, the number of buckets, and each bucket's folder."""
+        folder = self._Path(f"{self.path}/manifest")
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder)] \
+            if self._fs.exists(folder) else []
+        versions = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
+        if not versions:
+            return {"version": 0, "buckets": self._new_buckets, "folders": {}}
+        rows = self.spark.read.text(f"{self.path}/manifest/{max(versions):010d}.json").collect()
+        return json.loads(rows[0]["value"])
+
+    def _publish(self, manifest: dict) -> None:
+        name = f"{self.path}/manifest/{manifest['version']:010d}.json"
+        draft = write_shared_file(self.spark, f"{self.path}/drafts/{uuid.uuid4().hex}",
+                                  json.dumps(manifest).encode())
+        self._fs.mkdirs(self._Path(f"{self.path}/manifest"))
+        if not self._fs.rename(self._Path(draft), self._Path(name)):
+            raise RuntimeError(f"{self.path} was changed by another job meanwhile")
+
+    def _read(self, manifest: dict, buckets: list[int] | None = None) -> DataFrame:
+        folders = [f for b, f in manifest["folders"].items() if buckets is None or int(b) in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
     def read(self) -> DataFrame:
-        return self.read_with_bucket().select(*self.columns)
-
-    def write_buckets(self, rows: DataFrame, touched: DataFrame) -> None:
-        """Replace the buckets listed in ``touched`` (column bucket) by ``rows``."""
-        markers = touched.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-            F.col("bucket"))
-        data = rows.select(*self.columns, bucket_of("symbol", self.buckets).alias("bucket"))
-        out = data.unionByName(markers).checkpoint()
-        (out.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(self.path))
+        return self._read(self._manifest())
+
+    def _replace(self, manifest: dict, rows: DataFrame, touched: list[int]) -> None:
+        """Publish ``rows`` as the whole content of the ``touched`` buckets."""
+        version = manifest["version"] + 1
+        folder = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
+        (rows.select(*self.columns, bucket_of("symbol", manifest["buckets"]).alias("bucket"))
+         .repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}"))
+        written = {s.getPath().getName().removeprefix("bucket=") for s in
+                   self._fs.listStatus(self._Path(f"{self.path}/{folder}")) if s.isDirectory()}
+        folders = {b: f for b, f in manifest["folders"].items() if int(b) not in touched}
+        folders |= {b: f"{folder}/bucket={b}" for b in written}
+        self._publish({"version": version, "buckets": manifest["buckets"], "folders": folders})
+        self._made.append(folder)
+        # Readers may still hold the version before this one, so only older folders go.
+        used = {f.rsplit("/", 1)[0] for m in (manifest["folders"], folders) for f in m.values()}
+        for old in [m for m in self._made if m not in used]:
+            self._fs.delete(self._Path(f"{self.path}/{old}"), True)
+            self._made.remove(old)
+
+    def _touched(self, rows: DataFrame, manifest: dict) -> list[int]:
+        found = rows.select(bucket_of("symbol", manifest["buckets"]).alias("b")).distinct().collect()
+        return [r["b"] for r in found]
 
     def replace_symbols(self, rows: DataFrame, symbols: DataFrame) -> None:
         """Make ``rows`` the complete set of rows of each symbol in ``symbols``."""
-        touched = symbols.select(bucket_of("symbol", self.buckets).alias("bucket")).distinct()
-        kept = (self.read_with_bucket().join(touched, "bucket", "left_semi")
-                .join(symbols.select("symbol").distinct(), "symbol", "left_anti")
-                .select(*self.columns))
-        self.write_buckets(kept.unionByName(rows.select(*self.columns)), touched)
+        manifest = self._manifest()
+        if touched := self._touched(symbols, manifest):
+            kept = self._read(manifest, touched).join(
+                symbols.select("symbol").distinct(), "symbol", "left_anti")
+            self._replace(manifest, kept.select(*self.columns).unionByName(
+                rows.select(*self.columns)), touched)
 
     def upsert(self, rows: DataFrame, merge) -> None:
         """Merge ``rows`` into the touched buckets with ``merge(stored, rows)``."""
-        touched = rows.select(bucket_of("symbol", self.buckets).alias("bucket")).distinct()
-        stored = self.read_with_bucket().join(touched, "bucket", "left_semi").select(
-            *self.columns)
-        self.write_buckets(merge(stored, rows), touched)
+        manifest = self._manifest()
+        if touched := self._touched(rows, manifest):
+            self._replace(manifest, merge(self._read(manifest, touched), rows), touched)

@@ -6,9 +6,10 @@ is the state, and the stream's checkpoint records which files are done.
 Late and restated rows are never dropped: there is no watermark, and a row
 only wins against the stored bar with a greater ``(fetched_at, fetch_id)``.
 
-A replayed micro-batch (after a stop between the table update and the
-checkpoint commit) merges the same rows again and changes nothing, so a
-restart neither loses nor double-applies rows.
+A replayed micro-batch (after a stop between a table update and the checkpoint
+commit) merges the same rows again, which leaves the bars as they are, and
+refreshes the derived tables of its symbols again, which the stop may have
+prevented.
 
 Derived tables are refreshed per micro-batch for the symbols whose bars
 changed: their indicators, or their alerts, are recomputed over the symbol's
@@ -19,11 +20,11 @@ after a restatement is deleted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators.alerts import ALERTS_SCHEMA, signal_alerts
 from tidemark.operators.indicators import with_indicators
 from tidemark.operators.strategy import backtest
+from tidemark.plans.incremental import changed_from
 from tidemark.plans.store import SymbolTable
 from tidemark.sources.bars import CLEAN_BARS_SCHEMA, merge_bars, valid_rows
 
@@ -57,13 +58,7 @@ def indicator_table(bars: DataFrame) -> DataFrame:
 def _merge_batch(bars: SymbolTable, batch: DataFrame) -> DataFrame:
     """Merge one micro-batch; return the symbols whose stored bars changed."""
     incoming = valid_rows(batch)
-    best = merge_bars(incoming.limit(0), incoming)
-    stored = bars.read()
-    changed = (best.alias("n").join(stored.alias("o"), ["symbol", "bar_date"], "left")
-               .filter(F.col("o.fetched_at").isNull()
-                       | (F.struct(F.col("n.fetched_at"), F.col("n.fetch_id"))
-                          > F.struct(F.col("o.fetched_at"), F.col("o.fetch_id"))))
-               .select("symbol").distinct().checkpoint())
+    changed = changed_from(bars.read(), incoming).select("symbol").checkpoint()
     bars.upsert(incoming, merge_bars)
     return changed
 
