@@ -1,8 +1,9 @@
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.alerts import ALERTS_SCHEMA
+from tidemark.operators.alerts import ALERTS_SCHEMA, signal_alerts
 from tidemark.plans import dispatch
 
 
@@ -32,3 +33,48 @@ def test_failed_send_is_retried_alone(spark, scratch_dir):
     assert box.count() == 6 and box.select("alert_id").distinct().count() == 6
     third = dispatch.dispatch_alerts(spark, alerts, outbox, failing_on("nothing"), run_id=3)
     assert third.count() == 0
+
+
+def test_stopped_run_repeats_no_recorded_delivery(spark, scratch_dir, monkeypatch):
+    alerts = spark.createDataFrame(
+        [(f"S{i}", datetime.date(2024, 1, 1), "BUY", 10.0, f"msg S{i}") for i in range(40)], ALERTS_SCHEMA)
+    outbox, reads = f"{scratch_dir}/outbox", []
+    read = dispatch.read_outbox
+
+    def stopping(*args):
+        reads.append(1)
+        if len(reads) == 4:  # before the third group is sent
+            raise KeyboardInterrupt
+        return read(*args)
+    monkeypatch.setattr(dispatch, "read_outbox", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        dispatch.dispatch_alerts(spark, alerts, outbox, dispatch.hand_over, 1, group_size=10)
+    monkeypatch.setattr(dispatch, "read_outbox", read)
+    recorded = {r.symbol for r in read(spark, outbox).collect()}
+    assert 0 < len(recorded) < 40
+    sent = dispatch.dispatch_alerts(spark, alerts, outbox, dispatch.hand_over, 2, group_size=10)
+    assert {r.symbol for r in sent.collect()} == {f"S{i}" for i in range(40)} - recorded
+    assert read(spark, outbox).select("alert_id").distinct().count() == 40
+
+
+def test_digest_is_sent_once_per_run(spark, scratch_dir):
+    digest, sent = spark.createDataFrame([("done\n",)], "message string"), []
+
+    def send(payload):
+        sent.append(payload["text"])
+        return len(sent) > 1  # the first attempt fails
+    for run_id in (1, 1, 1, 2):
+        dispatch.send_digest(spark, digest, f"{scratch_dir}/digests", run_id, send)
+    assert sent == ["done\n"] * 3
+
+
+def test_alert_text(spark):
+    day = datetime.date(2024, 1, 2)
+    rows = [("A", day, True, False, 1.5, None, None), ("B", day, False, True, None, 2.0, 3.456),
+            ("C", day, False, True, None, 2.0, None), ("D", day, False, False, None, None, 1.0)]
+    ledger = spark.createDataFrame(rows, "symbol string, bar_date date, buy_signal boolean, sell_signal boolean, "
+                                         "buy_price double, sell_price double, pnl double")
+    assert {r.symbol: r.message for r in signal_alerts(ledger).collect()} == {
+        "A": "📈 BUY Signal\nTicker: A\nDate: 2024-01-02 00:00:00\nPrice: 1.5",
+        "B": "📉 SELL Signal\nTicker: B\nDate: 2024-01-02 00:00:00\nPrice: 2.0\nP&L: 3.46",
+        "C": "📉 SELL Signal\nTicker: C\nDate: 2024-01-02 00:00:00\nPrice: 2.0\nP&L: nan"}

@@ -2,8 +2,7 @@
 
 Gini impurity, no depth limit and no pruning. Features are float32;
 thresholds lie midway between neighbouring distinct values and a value at
-or below the threshold goes left. Values closer than ``FEATURE_THRESHOLD``
-count as equal. Ties between splits go to the earlier feature, then the
+or below the threshold goes left. Ties between splits go to the earlier feature, then the
 lower threshold; an impure node is split even when the split gains nothing.
 A leaf predicts the majority class and 0 on a tie.
 """
@@ -12,8 +11,6 @@ from __future__ import annotations
 
 import numpy as np
 
-FEATURE_THRESHOLD = 1e-7
-
 
 def _gini_children(y_sorted: np.ndarray, cut: np.ndarray) -> np.ndarray:
     """Weighted child impurity (times n) for cuts after positions ``cut``."""
@@ -34,9 +31,9 @@ def _best_split(x: np.ndarray, y: np.ndarray):
     for f in range(x.shape[1]):
         order = np.argsort(x[:, f], kind="stable")
         xs = x[order, f].astype(np.float64)
-        if xs[-1] <= xs[0] + FEATURE_THRESHOLD:
+        if xs[-1] <= xs[0]:
             continue
-        cut = np.nonzero(xs[1:] > xs[:-1] + FEATURE_THRESHOLD)[0]
+        cut = np.nonzero(xs[1:] > xs[:-1])[0]
         if cut.size == 0:
             continue
         score = _gini_children(y[order].astype(np.float64), cut)

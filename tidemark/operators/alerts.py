@@ -26,7 +26,8 @@ DIGEST_HEADING = "✅ Algo run complete."
 
 
 def _two_decimals(c) -> F.Column:
-    return F.coalesce(F.format_string("%.2f", F.round(c, 2)), F.lit("nan"))
+    return F.when(c.isNull() | F.isnan(c), F.lit("nan")).otherwise(
+        F.format_string("%.2f", F.round(c, 2)))
 
 
 def signal_alerts(table: DataFrame) -> DataFrame:

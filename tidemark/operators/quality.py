@@ -19,8 +19,8 @@ def bar_restatements(raw: DataFrame) -> DataFrame:
         parse_number("close").alias("close"),
     ).filter(F.col("close").isNotNull())
     agg = valid.groupBy("symbol", "bar_date").agg(
-        F.countDistinct("fetch_id").alias("fetches"),
-        F.countDistinct("close").alias("close_versions"),
+        F.size(F.collect_set("fetch_id")).cast("long").alias("fetches"),
+        F.size(F.collect_set("close")).cast("long").alias("close_versions"),
         F.min(F.struct("fetched_at", "fetch_id", "close")).alias("first"),
         F.max(F.struct("fetched_at", "fetch_id", "close")).alias("final"),
         F.min("close").alias("min_close"),
@@ -49,7 +49,7 @@ def symbol_data_quality(raw: DataFrame, bars: DataFrame) -> DataFrame:
     log = per_row.groupBy("symbol").agg(
         F.sum("copies").alias("raw_rows"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.countDistinct("fetch_id").alias("fetches"),
+        F.size(F.collect_set("fetch_id")).cast("long").alias("fetches"),
         F.sum(F.when(F.col("invalid"), F.col("copies")).otherwise(0)).alias("invalid_close_rows"),
         F.sum(F.when(F.col("symbol_raw") != F.col("symbol"), F.col("copies")).otherwise(0))
         .alias("variant_rows"),

@@ -19,45 +19,20 @@ from tidemark.operators import ledger as led
 from tidemark.operators import model
 from tidemark.operators import runs
 from tidemark.operators.strategy import backtest
-from tidemark.plans.dispatch import Sender, dispatch_alerts
+from tidemark.plans.dispatch import Sender, dispatch_alerts, send_digest
 from tidemark.sources.sinks import publish_reports
 
 RESULT_COLUMNS = ["symbol", "status", "bars", "trades", "total_pnl", "total_strategy_return",
                   "win_ratio", "model_status", "accuracy"]
 
-DIGESTS_SCHEMA = "run_id bigint, message string, attempted_at timestamp, delivered boolean"
-
-
 def _save(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _send_digest(spark: SparkSession, digest: DataFrame, path: str, run_id: int,
-                 sender: Sender) -> None:
-    """Send the run digest unless a delivered digest of this run is recorded."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        sent = spark.read.schema(DIGESTS_SCHEMA).parquet(path).filter(
-            (F.col("run_id") == run_id) & F.col("delivered"))
-        if sent.limit(1).count():
-            return
-    message = digest.first()["message"]
-    try:
-        ok = bool(sender({"chat_id": "", "text": message}))
-    except Exception:
-        ok = False
-    row = spark.createDataFrame([(run_id, message, ok)],
-                                "run_id bigint, message string, delivered boolean")
-    row.select("run_id", "message", F.current_timestamp().alias("attempted_at"),
-               "delivered").write.mode("append").parquet(path)
-
-
 def daily_strategy_run(spark: SparkSession, requests: DataFrame, bars: DataFrame,
-                       run_id: int, out_root: str, outbox_path: str, sender: Sender
-                       ) -> DataFrame:
+                       run_id: int, out_root: str, outbox_path: str, sender: Sender,
+                       earlier: DataFrame | None = None) -> DataFrame:
     """Run one request end to end and return one status row per requested symbol."""
     req = requests.filter(F.col("run_id") == run_id)
     window_bars = _save(spark, runs.bars_lookback_scan(req, bars),
@@ -75,9 +50,9 @@ def daily_strategy_run(spark: SparkSession, requests: DataFrame, bars: DataFrame
 
     publish_reports(spark, {"trade_log": led.trade_log_tail(ledger), "summary": summary,
                             "win_ratio": ratios}, os.path.join(out_root, "reports"))
-    dispatch_alerts(spark, al.signal_alerts(bt), outbox_path, sender, run_id)
-    _send_digest(spark, al.run_digest(evaluation), os.path.join(out_root, "digests"),
-                 run_id, sender)
+    dispatch_alerts(spark, al.signal_alerts(bt), outbox_path, sender, run_id,
+                    earlier=earlier)
+    send_digest(spark, al.run_digest(evaluation), os.path.join(out_root, "digests"), run_id, sender)
 
     counts = window_bars.groupBy("symbol").agg(F.count("*").alias("bars"))
     ok = (counts.join(summary, "symbol").join(ratios, "symbol")

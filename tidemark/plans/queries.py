@@ -2,11 +2,14 @@
 
 ``root`` holds the stored input tables as ``<root>/<name>.parquet``. Jobs
 that must persist a table write it below the session's checkpoint folder
-(``spark.checkpoint.dir``) and return what they wrote.
+(``spark.checkpoint.dir``), in a folder that depends on ``root`` and the job alone,
+and return what they wrote. A rerun replaces or continues the earlier output.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +21,27 @@ from tidemark.operators import model
 from tidemark.operators import quality as qual
 from tidemark.operators import runs
 from tidemark.operators import strategy as strat
-from tidemark.plans import incremental
+from tidemark.functions.text import normalize_symbol
+from tidemark.plans import daily_run, dispatch, incremental
 from tidemark.plans import tables as tb
 from tidemark.plans.store import SymbolTable
-from tidemark.session import shared_folder
+from tidemark.session import job_folder, shared_folder
 from tidemark.sources import bars as src
 from tidemark.sources import panel, sinks
 from tidemark.streaming import bars as streams
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str,
-                    partition_by: list[str] | None = None) -> DataFrame:
-    path = shared_folder(spark, "tables", name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _publish(spark: SparkSession, root: str, df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as a job's table, in place of what an earlier run wrote, and read it back."""
+    path = job_folder(spark, root, table)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def _keep(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` stored for the rest of this run, for results that use it more than once."""
+    path = shared_folder(spark, "kept")
+    df.write.parquet(path)
     return spark.read.parquet(path).select(*df.columns)
 
 
@@ -42,8 +50,8 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str,
 def bar_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean bars table and the quarantine of rejected rows; return the bars."""
     raw = tb.raw_bars(spark, root)
-    _write_and_read(spark, src.quarantine(raw), "bar_quarantine")
-    return _write_and_read(spark, src.ingest_bars(raw), "clean_bars")
+    _publish(spark, root, src.quarantine(raw), "bar_ingest/bar_quarantine")
+    return _publish(spark, root, src.ingest_bars(raw), "bar_ingest/clean_bars")
 
 
 def clean_close(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +64,7 @@ def ohlcv_project(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the rejected raw rows to the quarantine table and return them."""
-    return _write_and_read(spark, src.quarantine(tb.raw_bars(spark, root)), "bar_quarantine")
+    return _publish(spark, root, src.quarantine(tb.raw_bars(spark, root)), "bar_quarantine/bar_quarantine")
 
 
 def bar_restatements(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +81,12 @@ def bar_gap_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_reference_check(spark: SparkSession, root: str) -> DataFrame:
-    return qual.bar_reference_check(tb.clean_bars(spark, root), tb.instruments(spark, root))
+    """Write and return the bars that contradict the symbol master; warn if there are any."""
+    issues = _publish(spark, root, qual.bar_reference_check(
+        tb.clean_bars(spark, root), tb.instruments(spark, root)), "bar_reference_check/issues")
+    if found := issues.count():
+        warnings.warn(f"{found} bars contradict the symbol master", stacklevel=2)
+    return issues
 
 
 def data_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +141,7 @@ def _backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest(spark: SparkSession, root: str) -> DataFrame:
     """Write the backtest table of every symbol and return it."""
-    return _write_and_read(spark, _backtest(spark, root), "backtest")
+    return _publish(spark, root, _backtest(spark, root), "backtest/backtest")
 
 
 def buy_signal(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +192,7 @@ def signal_forward_hit_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def _stored_backtest(spark: SparkSession, root: str) -> DataFrame:
     """The backtest written once, so the P&L mode and the rows read the same table."""
-    return _write_and_read(spark, _backtest(spark, root), "backtest")
+    return _keep(spark, _backtest(spark, root))
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +201,7 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Write the ledger table and return it."""
-    return _write_and_read(spark, _ledger(spark, root), "ledger")
+    return _publish(spark, root, _ledger(spark, root), "trade_ledger/ledger")
 
 
 def last_buy_price(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +233,7 @@ def trade_log_tail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_summary(spark: SparkSession, root: str) -> DataFrame:
-    ledger = _write_and_read(spark, _ledger(spark, root), "ledger")
+    ledger = _keep(spark, _ledger(spark, root))
     return led.sector_summary(led.strategy_summary(ledger), led.win_ratio(ledger),
                               tb.instruments(spark, root))
 
@@ -248,7 +261,7 @@ def run_request_validation(spark: SparkSession, root: str) -> DataFrame:
     """Write the validated requests and return them."""
     out = runs.run_request_validation(tb.run_requests(spark, root), tb.instruments(spark, root),
                                       tb.clean_bars(spark, root))
-    return _write_and_read(spark, out, "validated_requests")
+    return _publish(spark, root, out, "run_request_validation/validated_requests")
 
 
 def run_window_backtest(spark: SparkSession, root: str) -> DataFrame:
@@ -296,8 +309,8 @@ def wide_to_long(spark: SparkSession, root: str) -> DataFrame:
 def panel_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Write the long bars of the wide files and their rejected closes; return the bars."""
     lines = _lines(spark, root)
-    _write_and_read(spark, panel.panel_rejects(lines), "panel_rejects")
-    return _write_and_read(spark, panel.panel_ingest(lines), "panel_bars")
+    _publish(spark, root, panel.panel_rejects(lines), "panel_ingest/panel_rejects")
+    return _publish(spark, root, panel.panel_ingest(lines), "panel_ingest/panel_bars")
 
 
 def panel_skipped_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -313,29 +326,21 @@ def union_results(spark: SparkSession, root: str) -> DataFrame:
     return panel.union_results(tb.clean_bars(spark, root), panel.panel_ingest(_lines(spark, root)))
 
 
-def first_run_symbols(spark: SparkSession, root: str) -> list[str]:
-    """The normalised symbols of the earliest run request: a short list to align."""
-    req = runs.normalized_requests(tb.run_requests(spark, root))
-    first = req.select(F.min("run_id")).first()[0]
-    rows = req.filter(F.col("run_id") == first).select("symbol").distinct().orderBy("symbol")
-    return [r.symbol for r in rows.collect()]
-
-
 def align_wide(spark: SparkSession, root: str) -> DataFrame:
-    """The wide panel of the first run's requested symbols over all their clean bars."""
-    return panel.align_wide(tb.clean_bars(spark, root), first_run_symbols(spark, root))
+    """All clean bars as wide CSV lines, a bounded number of symbols to a file."""
+    return panel.wide_lines(tb.clean_bars(spark, root))
 
 
 def wide_csv_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Write the wide panel as CSV (replacing earlier output) and return it read back."""
-    path = shared_folder(spark, "csv", "wide_panel")
-    sinks.write_wide_csv(align_wide(spark, root), path)
-    return sinks.read_wide_csv(spark, path)
+    """Write the wide files of all clean bars (replacing earlier output); return their lines."""
+    path = job_folder(spark, root, "wide_csv_sink")
+    sinks.write_wide_files(align_wide(spark, root), path)
+    return sinks.read_wide_files(spark, path)
 
 
 def backtest_csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write the backtest as CSV per symbol and return it read back with its schema."""
-    path = shared_folder(spark, "csv", "backtest")
+    path = job_folder(spark, root, "backtest_csv_sink")
     sinks.write_backtest_csv(_backtest(spark, root), path)
     return sinks.read_backtest_csv(spark, path)
 
@@ -346,8 +351,8 @@ def report_stringify(spark: SparkSession, root: str) -> DataFrame:
 
 def report_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish trade log, summary and win ratio as text tables below a report root."""
-    ledger = _write_and_read(spark, _ledger(spark, root), "ledger")
-    report_root = shared_folder(spark, "reports")
+    ledger = _keep(spark, _ledger(spark, root))
+    report_root = job_folder(spark, root, "report_publish")
     return sinks.publish_reports(spark, {
         "trade_log": led.trade_log_tail(ledger),
         "summary": led.strategy_summary(ledger),
@@ -374,7 +379,7 @@ def tree_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _evaluation(spark: SparkSession, root: str):
-    bars = _write_and_read(spark, tb.clean_bars(spark, root), "clean_bars")
+    bars = _keep(spark, tb.clean_bars(spark, root))
     return model.evaluate(bars, shared_folder(spark, "models"))
 
 
@@ -392,36 +397,61 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Store the fitted trees and write the evaluation table; return the evaluation."""
-    return _write_and_read(spark, _evaluation(spark, root)["evaluation"], "evaluation")
+    return _publish(spark, root, _evaluation(spark, root)["evaluation"], "model_evaluation/evaluation")
 
 
-def run_digest(spark: SparkSession, root: str) -> DataFrame:
-    return al.run_digest(model_evaluation(spark, root))
+def run_digest(spark: SparkSession, root: str, sender: dispatch.Sender = dispatch.hand_over
+               ) -> DataFrame:
+    """Send the closing message of a run over the newest download, once; return the message."""
+    digest = al.run_digest(_evaluation(spark, root)["evaluation"]).checkpoint()
+    newest = tb.raw_bars(spark, root).agg(F.coalesce(F.max("fetch_id"), F.lit(0))).first()[0]
+    dispatch.send_digest(spark, digest, job_folder(spark, root, "run_digest"), newest, sender)
+    return digest
 
 
-# Incremental and streaming maintenance.
+# Alerts and runs that send.
 
-def _days_per_batch(spark: SparkSession, root: str, batches: int) -> int:
-    raw = tb.raw_bars(spark, root)
-    days = raw.select(F.countDistinct(F.to_date("fetched_at"))).first()[0] or 1
-    return max(1, -(-days // batches))
+def alert_dispatch(spark: SparkSession, root: str, sender: dispatch.Sender = dispatch.hand_over
+                   ) -> DataFrame:
+    """Send every signal alert not delivered yet; return those that were sent."""
+    earlier = tb.alert_outbox(spark, root)
+    run_id = earlier.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0] + 1
+    return dispatch.dispatch_alerts(
+        spark, al.signal_alerts(_backtest(spark, root)), job_folder(spark, root, "alert_dispatch"),
+        sender, run_id, earlier=earlier)
+
+
+def daily_strategy_run(spark: SparkSession, root: str, run_id: int | None = None,
+                       sender: dispatch.Sender = dispatch.hand_over) -> DataFrame:
+    """One run request end to end, by default the first one.
 
+    Only the downloads of the run's symbols are cleaned.
+    """
+    requests = tb.run_requests(spark, root)
+    if run_id is None:
+        run_id = requests.agg(F.min("run_id")).first()[0]
+    wanted = runs.normalized_requests(requests.filter(F.col("run_id") == run_id)).select(
+        F.col("symbol").alias("wanted")).distinct()
+    raw = tb.raw_bars(spark, root).join(wanted, normalize_symbol("symbol") == F.col("wanted"), "left_semi")
+    folder = job_folder(spark, root, f"daily_strategy_run/{run_id}")
+    return daily_run.daily_strategy_run(
+        spark, requests, src.ingest_bars(raw), run_id, folder, f"{folder}/outbox", sender,
+        earlier=tb.alert_outbox(spark, root))
+
+
+# Incremental and streaming maintenance.
 
-def bar_upsert_merge(spark: SparkSession, root: str, batches: int = 6) -> DataFrame:
-    """Merge the download log into a stored bars table batch by batch (whole fetch days)."""
-    base = shared_folder(spark, "upsert")
-    return incremental.upsert_batches(
-        spark, tb.raw_bars(spark, root), f"{base}/bars", f"{base}/_commits",
-        days_per_batch=_days_per_batch(spark, root, batches))
+def bar_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the new days of the download log into the stored bars table; return the table."""
+    base = job_folder(spark, root, "bar_upsert_merge")
+    return incremental.upsert_batches(spark, tb.raw_bars(spark, root), f"{base}/bars", f"{base}/days")
 
 
-def backtest_incremental(spark: SparkSession, root: str, batches: int = 6) -> DataFrame:
-    """Keep a stored backtest current batch by batch; return the final stored backtest."""
-    base = shared_folder(spark, "incremental")
-    incremental.upsert_batches(
-        spark, tb.raw_bars(spark, root), f"{base}/bars", f"{base}/_commits",
-        days_per_batch=_days_per_batch(spark, root, batches),
-        backtest_path=f"{base}/backtest")
+def backtest_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Bring a stored backtest up to date with the new days of the download log; return it."""
+    base = job_folder(spark, root, "backtest_incremental")
+    incremental.upsert_batches(spark, tb.raw_bars(spark, root), f"{base}/bars", f"{base}/days",
+                               backtest_path=f"{base}/backtest")
     return SymbolTable(spark, f"{base}/backtest", strat.BACKTEST_SCHEMA).read()
 
 
@@ -430,20 +460,20 @@ def _download_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    base = shared_folder(spark, "stream")
+    base = job_folder(spark, root, "bar_stream_ingest")
     return streams.bar_stream_ingest(spark, _download_stream(spark, root), f"{base}/bars",
                                      f"{base}/_checkpoint")
 
 
 def indicator_stream_update(spark: SparkSession, root: str) -> DataFrame:
-    base = shared_folder(spark, "stream")
+    base = job_folder(spark, root, "indicator_stream_update")
     return streams.indicator_stream_update(spark, _download_stream(spark, root),
                                            f"{base}/bars", f"{base}/indicators",
                                            f"{base}/_checkpoint")
 
 
 def streaming_signal_alerts(spark: SparkSession, root: str) -> DataFrame:
-    base = shared_folder(spark, "stream")
+    base = job_folder(spark, root, "streaming_signal_alerts")
     return streams.streaming_signal_alerts(spark, _download_stream(spark, root),
                                            f"{base}/bars", f"{base}/alerts",
                                            f"{base}/_checkpoint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import os
 import re
@@ -50,8 +51,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names.
 
-    A session on one machine may leave it unset; a folder below its warehouse
-    directory is then registered as the checkpoint folder. On a cluster such a
+    A session on one machine may leave it unset; a folder of its own below its
+    warehouse directory is then registered as the checkpoint folder. On a cluster such a
     folder could be local to each machine, so an unset folder is an error.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -59,7 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return value
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") \
+        + f"/_checkpoints/{spark.sparkContext.applicationId}"
     spark.sparkContext.setCheckpointDir(value)
     return value
 
@@ -97,6 +99,15 @@ def _package_archive() -> bytes:
     return buffer.getvalue()
 
 
+def job_folder(spark: SparkSession, root: str, job: str) -> str:
+    """The folder of a job's tables: always the same for the same input folder and job.
+
+    A rerun finds there what the run before it stored, to replace or to continue it.
+    """
+    place = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/jobs/{place}/{job}"
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -10,7 +10,7 @@ gathered in one task and no cell-level join is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import blank_to_null, parse_number, parse_whole_number
@@ -165,6 +165,36 @@ def align_wide(bars: DataFrame, symbols: list[str]) -> DataFrame:
     return pivot.toDF(*names).orderBy("Date")
 
 
+SYMBOLS_PER_FILE = 100
+
+
+def wide_lines(bars: DataFrame, symbols_per_file: int = SYMBOLS_PER_FILE) -> DataFrame:
+    """All bars as wide CSV files, one row per text line: ``file_id``, ``line_no``, ``line``.
+
+    Each file aligns the bars of up to ``symbols_per_file`` symbols on their dates, so its
+    width is bounded however many symbols there are. Its header is ``Date`` and six fields
+    per symbol; a symbol without a bar on a date leaves its cells empty.
+    """
+    nth = F.row_number().over(Window.orderBy("symbol")) - 1
+    places = bars.select("symbol").distinct().select(
+        "symbol", F.floor(nth / symbols_per_file).alias("file_id"), (nth % symbols_per_file).alias("nth"))
+    members = places.groupBy("file_id").agg(
+        F.array_sort(F.collect_list(F.struct("nth", "symbol")))["symbol"].alias("symbols"))
+    cells = F.array_join(F.array(*[F.col(f.lower()).cast("string") for f in FIELDS]), ",", "")
+    rows = (bars.join(places, "symbol").groupBy("file_id", "bar_date")
+            .agg(F.map_from_entries(F.collect_list(F.struct("nth", cells))).alias("cells"))
+            .join(members, "file_id")
+            .select("file_id", "bar_date", F.concat_ws(
+                ",", F.date_format("bar_date", "yyyy-MM-dd"),
+                F.transform("symbols", lambda s, i: F.coalesce(
+                    F.try_element_at("cells", i), F.lit("," * (len(FIELDS) - 1))))).alias("line")))
+    header = members.select("file_id", F.lit(None).cast("date").alias("bar_date"), F.concat_ws(
+        ",", F.lit("Date"), F.flatten(F.transform("symbols", lambda s: F.array(
+            *[F.concat(F.lit(f"{f}_"), s) for f in FIELDS])))).alias("line"))
+    order = Window.partitionBy("file_id").orderBy(F.asc_nulls_first("bar_date"))
+    return header.unionByName(rows).select("file_id", F.row_number().over(order).alias("line_no"), "line")
+
+
 # Reference SQL for the cell scan, over a view named panel_lines.
 WIDE_CSV_SCAN_SQL = """
 WITH h AS (SELECT file_id, string_split(line, ',') AS names FROM panel_lines WHERE line_no = 1),

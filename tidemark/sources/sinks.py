@@ -7,7 +7,7 @@ folder below the report root, so publishing one table never touches another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,20 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def write_wide_files(lines: DataFrame, path: str) -> None:
+    """Write the lines of wide CSV files, each in its own folder, replacing earlier output."""
+    (lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+     .select("file_id", "line").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("file_id").text(path))
+
+
+def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of written wide CSV files: ``file_id``, ``line_no`` from 1 (the header), ``line``."""
+    lines = spark.read.schema("line string, file_id bigint").text(path)
+    order = Window.partitionBy("file_id").orderBy(~F.col("line").startswith("Date,"), "line")
+    return lines.select("file_id", F.row_number().over(order).alias("line_no"), "line")
+
+
 def write_backtest_csv(bt: DataFrame, path: str) -> None:
     """Write the backtest as CSV with a header, one folder per symbol.
 
