@@ -18,6 +18,7 @@ from tidemark.operators import distribution as dist
 from tidemark.operators import indicators as ind
 from tidemark.operators import ledger as led
 from tidemark.operators import model
+from tidemark.operators import performance as perf
 from tidemark.operators import quality as qual
 from tidemark.operators import runs
 from tidemark.operators import strategy as strat
@@ -360,6 +361,44 @@ def report_publish(spark: SparkSession, root: str) -> DataFrame:
     }, report_root)
 
 
+# What the rule earned and risked.
+
+def ledger_round_trips(spark: SparkSession, root: str) -> DataFrame:
+    return perf.round_trips(_backtest(spark, root))
+
+
+def drawdown_report(spark: SparkSession, root: str) -> DataFrame:
+    return perf.drawdowns(_backtest(spark, root))
+
+
+def adjusted_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return one adjusted series of closes per symbol."""
+    return _publish(spark, root, perf.adjusted_bars(tb.raw_bars(spark, root)), "adjusted_bars/bars")
+
+
+def adjusted_close_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the backtest on adjusted closes."""
+    adjusted = perf.adjusted_bars(tb.raw_bars(spark, root))
+    return _publish(spark, root, perf.adjusted_backtest(adjusted), "adjusted_close_backtest/backtest")
+
+
+def strategy_vs_holding(spark: SparkSession, root: str) -> DataFrame:
+    return perf.strategy_vs_holding(
+        perf.adjusted_backtest(perf.adjusted_bars(tb.raw_bars(spark, root))))
+
+
+def panel_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return a backtest of every ticker of every wide file, each on its own.
+
+    Tickers without a usable close are written to a table of their own.
+    """
+    lines = _lines(spark, root)
+    bars = _keep(spark, panel.panel_ingest(lines))
+    named = panel.ticker_columns(lines).select("file_id", F.explode("tickers.symbol").alias("symbol"))
+    _publish(spark, root, named.join(bars, ["file_id", "symbol"], "left_anti"), "panel_backtest/skipped")
+    return _publish(spark, root, strat.backtest(bars, keys=["file_id", "symbol"]), "panel_backtest/backtest")
+
+
 # The classifier.
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
