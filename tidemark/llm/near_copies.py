@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import pick, python_stage
 from tidemark.llm.postings import word_hashes
+from tidemark.session import shared_folder
 
 SHINGLE = 5  # words
 SIMILARITY = 0.8
@@ -211,8 +212,12 @@ def find_copies(docs: DataFrame) -> DataFrame:
     pairs = _meetings(texts).checkpoint()
 
     needed = pairs.select("node").union(pairs.select("hub")).distinct()
-    bodies = (rows.withColumn("node", F.struct("doc_id", "digest")).join(needed, "node", "left_semi")
-              .select("node", "text"))
+    # Stored, so that the joins below read plain shuffles, which Spark splits where a hub
+    # has very many texts.
+    path = shared_folder(spark, "candidates")
+    (rows.withColumn("node", F.struct("doc_id", "digest")).join(needed, "node", "left_semi")
+     .select("node", "text").write.parquet(path))
+    bodies = spark.read.parquet(path)
     sides = (pairs.join(bodies, "node")
              .join(bodies.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub"))
     links = _aligned(sides.withColumnsRenamed({"node": "a", "hub": "b"}))
