@@ -138,7 +138,8 @@ def components(links: DataFrame) -> DataFrame:
     def step(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
             if larger else edges
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        # Stored, so that Spark can split the links of a node that has very many.
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")).checkpoint()
         out = both.join(least, "a").filter("b > a" if larger else "b <> root") \
             .select(F.col("b").alias("a"), F.col("root").alias("b"))
         if not larger:
