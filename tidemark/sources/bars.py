@@ -5,7 +5,7 @@ delivered twice and restate closes, and the close arrives as raw text. The
 clean bars table keeps, per normalised ``(symbol, bar_date)``, the valid row of
 the latest download.
 
-Deduplication is a hash aggregate keyed on ``(symbol, bar_date)`` taking the
+Deduplication is an aggregate keyed on ``(symbol, bar_date)`` taking the
 maximum of a struct led by ``(fetched_at, fetch_id)``. Partial aggregation
 collapses overlapping downloads map-side, and the shuffle key includes the
 date, so a symbol that holds a large share of the log still spreads over many
