@@ -11,8 +11,8 @@ from tidemark.functions.text import normalize_symbol, parse_number
 def bar_restatements(raw: DataFrame) -> DataFrame:
     """Bars whose valid downloads disagree on the close: first, final and range.
 
-    One hash aggregate on (symbol, bar_date); copies of a row do not change
-    any value since the counts are distinct and the extremes idempotent.
+    One aggregate on (symbol, bar_date). The distinct values it gathers are those of
+    one bar's downloads; copies of a row do not change any value.
     """
     valid = raw.select(
         normalize_symbol("symbol").alias("symbol"), "bar_date", "fetch_id", "fetched_at",
