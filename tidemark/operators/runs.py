@@ -9,7 +9,7 @@ over one task per month instead of one task for all its requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalize_symbol
@@ -115,6 +115,59 @@ def run_window_backtest(window_bars: DataFrame, params: RuleParams = RuleParams(
     )
 
 
+def close_versions(rows: DataFrame) -> DataFrame:
+    """The closes each bar has had, each with the time span in which it was the latest.
+
+    ``rows`` are valid download rows. ``until`` is null for the close that still holds. Most
+    bars have one version, however often they were downloaded.
+    """
+    order = F.struct("fetched_at", "fetch_id", *BAR_OUTPUT)
+    w = Window.partitionBy("symbol", "bar_date").orderBy(order)
+    changes = rows.withColumn("__before", F.lag("close").over(w)).filter(
+        F.col("__before").isNull() | (F.col("close") != F.col("__before")))
+    return changes.select("symbol", "bar_date", "close", F.col("fetched_at").alias("since"),
+                          F.lead("fetched_at").over(w).alias("until"))
+
+
+def run_replay_audit(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """Signals that a run saw and that are gone now, or that it could not see yet.
+
+    Each run is backtested on the bars known when it was first requested and on those known
+    now; ``rows`` are valid download rows. Only series with a bar that differs are
+    backtested. Runs without a request time are left out.
+    """
+    asked = requests.groupBy("run_id").agg(F.min("requested_at").alias("asked_at")).dropna()
+    windows = (normalized_requests(requests).join(asked, "run_id")
+               .select("run_id", "symbol", "asked_at", "window_start", "window_end").distinct())
+    seen = bars_in_windows(windows, close_versions(rows), ["run_id", "symbol", "asked_at"])
+    then = ((F.col("since") <= F.col("asked_at"))
+            & (F.col("until").isNull() | (F.col("until") > F.col("asked_at"))))
+    bars = seen.groupBy("run_id", "symbol", "bar_date").agg(
+        F.max(F.when(then, F.col("close"))).alias("then"),
+        F.max(F.when(F.col("until").isNull(), F.col("close"))).alias("now"))
+    differs = F.max(~F.col("then").eqNullSafe(F.col("now"))).over(Window.partitionBy("run_id", "symbol"))
+    both = bars.withColumn("differs", differs).filter("differs").select(
+        "run_id", "symbol", "bar_date",
+        F.explode(F.create_map(F.lit("then"), "then", F.lit("now"), "now")).alias("known", "close"))
+    bt = backtest(both.filter("close IS NOT NULL"), keys=["run_id", "known", "symbol"])
+    side = F.when(F.col("buy_signal"), "BUY").when(F.col("sell_signal"), "SELL")
+
+    def at(known: str, value) -> F.Column:
+        return F.max(F.when(F.col("known") == known, value))
+
+    compared = bt.groupBy("run_id", "symbol", "bar_date").agg(
+        at("then", side).alias("side_then"), at("now", side).alias("side_now"),
+        at("then", F.col("close")).alias("close_then"), at("now", F.col("close")).alias("close_now"))
+    return (compared.filter(~F.col("side_then").eqNullSafe(F.col("side_now")))
+            .select("run_id", "symbol", "bar_date", F.explode(F.array(
+                F.struct(F.col("side_then").alias("side"), F.lit("vanished").alias("change")),
+                F.struct(F.col("side_now").alias("side"), F.lit("appeared").alias("change")))).alias("signal"),
+                "close_then", "close_now")
+            .filter("signal.side IS NOT NULL")
+            .select("run_id", "symbol", "bar_date", "signal.side", "signal.change",
+                    "close_then", "close_now"))
+
+
 # Reference SQL for the lookback scan, over views run_requests and bars (clean).
 BARS_LOOKBACK_SCAN_SQL = r"""
 WITH r AS (

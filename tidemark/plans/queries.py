@@ -270,6 +270,10 @@ def run_window_backtest(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_window_backtest(scan)
 
 
+def run_replay_audit(spark: SparkSession, root: str) -> DataFrame:
+    return runs.run_replay_audit(tb.run_requests(spark, root), src.valid_rows(tb.raw_bars(spark, root)))
+
+
 # Alerts.
 
 def signal_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -439,6 +443,19 @@ def model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, root, _evaluation(spark, root)["evaluation"], "model_evaluation/evaluation")
 
 
+def next_day_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Store a tree per symbol and write the forecasts for its next close; return them."""
+    bars = _keep(spark, tb.clean_bars(spark, root))
+    found = model.next_day_forecast(bars, job_folder(spark, root, "next_day_forecast/models"))
+    return _publish(spark, root, found, "next_day_forecast/forecasts")
+
+
+def walk_forward_model(spark: SparkSession, root: str) -> DataFrame:
+    """Store a tree per test year and write how well each did; return the evaluation."""
+    found = model.walk_forward(tb.clean_bars(spark, root), job_folder(spark, root, "walk_forward_model/models"))
+    return _publish(spark, root, found, "walk_forward_model/evaluation")
+
+
 def run_digest(spark: SparkSession, root: str, sender: dispatch.Sender = dispatch.hand_over
                ) -> DataFrame:
     """Send the closing message of a run over the newest download, once; return the message."""
