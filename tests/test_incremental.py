@@ -3,6 +3,9 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
+
+from helpers import bars_frame
 
 from tidemark.operators import strategy as strat
 from tidemark.plans import incremental
@@ -15,6 +18,14 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def assert_same_backtest(got, expected):
+    """Equal but for the rounding of smoothed values."""
+    got, expected = _sorted(got), _sorted(expected)
+    assert len(got) == len(expected)
+    for a, b in zip(got, expected):
+        assert a == tuple(pytest.approx(x, rel=1e-11) if isinstance(x, float) else x for x in b)
+
+
 def test_batches_equal_full_rebuild(spark, data_root, scratch_dir):
     raw = src.read_table(spark, f"{data_root}/sf0.001", "bar_fetches")
     full = src.ingest_bars(raw)
@@ -22,7 +33,7 @@ def test_batches_equal_full_rebuild(spark, data_root, scratch_dir):
                                      days_per_batch=40, backtest_path=f"{scratch_dir}/bt")
     assert _sorted(out.select(*src.CLEAN_BAR_COLUMNS)) == _sorted(full)
     bt = SymbolTable(spark, f"{scratch_dir}/bt", strat.BACKTEST_SCHEMA).read()
-    assert _sorted(bt) == _sorted(strat.backtest(full))
+    assert_same_backtest(bt, strat.backtest(full))
     again = incremental.upsert_batches(spark, raw, f"{scratch_dir}/bars", f"{scratch_dir}/log",
                                        days_per_batch=40)
     assert _sorted(again) == _sorted(full)
@@ -86,7 +97,7 @@ def test_job_stopped_after_any_write_catches_up(spark, scratch_dir, monkeypatch,
     full = src.ingest_bars(raw)
     assert _sorted(bars) == _sorted(full)
     stored = SymbolTable(spark, f"{scratch_dir}/bt", strat.BACKTEST_SCHEMA).read()
-    assert _sorted(stored) == _sorted(strat.backtest(full))
+    assert_same_backtest(stored, strat.backtest(full))
 
 
 def test_stopped_stream_refreshes_indicators(spark, scratch_dir, monkeypatch):
@@ -105,3 +116,21 @@ def test_stopped_stream_refreshes_indicators(spark, scratch_dir, monkeypatch):
     got = streams.indicator_stream_update(
         spark, streams.read_download_stream(spark, f"{scratch_dir}/in"), *args)
     assert got.count() == 8
+
+
+def test_new_bars_follow_on_stored_state_without_earlier_bars(spark):
+    closes = [100 + (i * 37 % 11) for i in range(90)] + [50.0] * 60 + [0.0, 3.0, 4.0, 2.0]
+    bars = bars_frame(spark, closes).unionByName(bars_frame(spark, closes[:30], "NEW"))
+    days = [r.bar_date for r in bars.filter("symbol = 'AAA'").orderBy("bar_date").collect()]
+    whole = strat.continue_backtest(bars, _no_rows(spark)).cache()
+    assert_same_backtest(whole.select(*strat.BACKTEST_COLUMNS), strat.backtest(bars))
+    for cut in (1, 60, 152):
+        old = whole.filter((F.col("symbol") == "AAA") & (F.col("bar_date") < days[cut])
+                           & (F.col("bar_date") >= days[max(0, cut - 50)]))
+        new = bars.filter((F.col("symbol") == "NEW") | (F.col("bar_date") >= days[cut]))
+        wanted = whole.filter((F.col("symbol") == "NEW") | (F.col("bar_date") >= days[cut]))
+        assert_same_backtest(strat.continue_backtest(new, old), wanted)
+
+
+def _no_rows(spark):
+    return spark.createDataFrame([], f"{strat.BACKTEST_SCHEMA}, {strat.STATE_SCHEMA}")

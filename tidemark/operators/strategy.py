@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.ema import with_emas
 from tidemark.operators.indicators import (
     RSI_MACD_SQL, running_window, series_window, with_daily_return, with_indicators, with_sma,
 )
@@ -36,6 +37,12 @@ BACKTEST_SCHEMA = (
 )
 
 
+# What a stored backtest keeps of each bar besides, so that later bars can follow on it.
+STATE_COLUMNS = ["bar_no", "smoothed_gain", "smoothed_loss", "growth"]
+
+STATE_SCHEMA = "bar_no int, smoothed_gain double, smoothed_loss double, growth double"
+
+
 @dataclass(frozen=True)
 class RuleParams:
     """Thresholds and lengths of the rule; the defaults are the standard rule."""
@@ -57,17 +64,20 @@ def with_signals(df: DataFrame, params: RuleParams = RuleParams(), short: str =
     })
 
 
-def with_position(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def with_position(df: DataFrame, keys: list[str] | None = None, held: str | None = None,
+                  grown: str | None = None) -> DataFrame:
     """Signal prices, position, returns and growth for bars with signals.
 
     Position starts at 0 on bar 1; a buy sets 1, else a sell sets 0, else it
-    carries: the last non-null event in a running frame.
+    carries: the last non-null event in a running frame. A series that continues an
+    earlier one starts with that one's last bar, whose position and growth are in the
+    columns ``held`` and ``grown``.
     """
     w = series_window(keys)
     wc = running_window(keys)
     rn = F.row_number().over(w)
     out = df.withColumn("__rn", rn)
-    event = (F.when(F.col("__rn") == 1, F.lit(0))
+    event = (F.when(F.col("__rn") == 1, F.coalesce(F.col(held), F.lit(0)) if held else F.lit(0))
              .when(F.col("buy_signal"), F.lit(1))
              .when(F.col("sell_signal"), F.lit(0)))
     out = out.withColumns({
@@ -79,9 +89,12 @@ def with_position(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     out = with_daily_return(out, keys)
     out = out.withColumn("strategy_return",
                          F.col("daily_return") * F.lag("position").over(w))
-    growth = F.product(F.lit(1.0) + F.col("strategy_return")).over(wc)
+    factor = F.lit(1.0) + F.col("strategy_return")
+    if grown:
+        factor = F.when(F.col("__rn") == 1, F.col(grown)).otherwise(factor)
+    out = out.withColumn("growth", F.product(factor).over(wc))
     out = out.withColumn("cumulative_strategy_return",
-                         F.when(F.col("strategy_return").isNotNull(), growth))
+                         F.when(F.col("strategy_return").isNotNull(), F.col("growth")))
     return out.drop("__rn")
 
 
@@ -102,6 +115,41 @@ def backtest(bars: DataFrame, params: RuleParams = RuleParams(),
     return out.select(*extra, *BACKTEST_COLUMNS)
 
 
+def continue_backtest(bars: DataFrame, stored: DataFrame, params: RuleParams = RuleParams()
+                      ) -> DataFrame:
+    """Backtest rows of ``bars`` that follow on stored rows, with the state to go on from.
+
+    ``stored`` holds rows of this function: of each symbol the last ``params.sma_long``
+    before its ``bars``, or all if it has fewer. The smoothed gain and loss, the position
+    and the growth of the last one carry on, so earlier history is not needed.
+    """
+    w, a = series_window(), 1.0 / params.rsi_window
+    rows = stored.select("symbol", "bar_date", "close", "position", *STATE_COLUMNS, F.lit(True).alias("old"))
+    rows = rows.unionByName(bars.select("symbol", "bar_date", "close", F.lit(False).alias("old")),
+                            allowMissingColumns=True)
+    rows = with_sma(with_sma(rows, params.sma_short, "sma_20"), params.sma_long, "sma_50")
+    change = F.when(F.col("old"), 0.0).otherwise(
+        F.coalesce(F.col("close") - F.lag("close").over(w), F.lit(0.0)))
+    # Of the stored rows only the last one stays, as the start of the series.
+    rows = rows.withColumns({"change": change, "next_old": F.lead("old").over(w)}).filter(
+        "NOT old OR NOT next_old")
+    rows = with_emas(rows, {"gain": (F.greatest("change", F.lit(0.0)), a),
+                            "loss": (F.greatest(-F.col("change"), F.lit(0.0)), a)}, ["symbol"])
+    later = F.row_number().over(w) - 1
+    rows = rows.withColumns({"held": F.col("position"), "grown": F.col("growth"), "later": later})
+    faded = F.pow(F.lit(1 - a), F.col("later"))
+    rows = rows.withColumns({
+        "bar_no": F.coalesce(F.first("bar_no").over(w), F.lit(1)) + F.col("later"),
+        "smoothed_gain": F.col("gain") + faded * F.coalesce(F.first("smoothed_gain").over(w), F.lit(0.0)),
+        "smoothed_loss": F.col("loss") + faded * F.coalesce(F.first("smoothed_loss").over(w), F.lit(0.0)),
+    })
+    rsi = F.when(F.col("smoothed_loss") == 0, 100.0).otherwise(
+        100.0 - 100.0 / (1.0 + F.col("smoothed_gain") / F.col("smoothed_loss")))
+    rows = with_signals(rows.withColumn("rsi", F.when(F.col("bar_no") >= params.rsi_window, rsi)), params)
+    return (with_position(rows, held="held", grown="grown").filter("NOT old")
+            .select(*BACKTEST_COLUMNS, *STATE_COLUMNS))
+
+
 def buy_signal(bt: DataFrame) -> DataFrame:
     return bt.select("symbol", "bar_date", "buy_signal")
 

@@ -4,7 +4,8 @@ The download log arrives in batches by calendar day of ``fetched_at``. Each
 batch is cleaned as in the full ingest and merged into the stored clean bars
 (the later download wins, keys are never deleted). The backtest is then
 brought up to date for the symbols the batch touched: their rows from the
-first changed bar on are recomputed from the stored bars and replaced.
+first changed bar on are recomputed and replaced. The smoothed gain and loss, position
+and growth stored with each row let them follow on the row before, without its history.
 
 A small commit log records every finished day. A rerun skips committed days and
 resumes at the first uncommitted one. If a job stops after it stored a batch's bars
@@ -17,10 +18,12 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.strategy import BACKTEST_SCHEMA, RuleParams, backtest
+from tidemark.operators.strategy import (
+    BACKTEST_SCHEMA, STATE_SCHEMA, RuleParams, continue_backtest,
+)
 from tidemark.plans.store import SymbolTable
 from tidemark.sources.bars import CLEAN_BARS_SCHEMA, merge_bars, valid_rows
 
@@ -83,7 +86,7 @@ def upsert_batches(spark: SparkSession, raw: DataFrame, bars_path: str, log_path
                    params: RuleParams = RuleParams()) -> DataFrame:
     """Merge every uncommitted day into the stored bars (and backtest); return the bars."""
     bars = SymbolTable(spark, bars_path, CLEAN_BARS_SCHEMA)
-    bt_table = SymbolTable(spark, backtest_path, BACKTEST_SCHEMA) if backtest_path else None
+    bt_table = SymbolTable(spark, backtest_path, f"{BACKTEST_SCHEMA}, {STATE_SCHEMA}") if backtest_path else None
     log = CommitLog(spark, log_path)
     for days in batch_days(raw, days_per_batch, log.committed()):
         incoming = valid_rows(batch_rows(raw, days))
@@ -101,13 +104,11 @@ def _refresh_backtest(bars: DataFrame, table: SymbolTable, changed: DataFrame,
                       params: RuleParams) -> None:
     """Recompute the changed symbols' rows from their first changed bar on.
 
-    Rows before that bar do not depend on the change and are kept as stored;
-    the indicators of the later rows are recomputed over the symbol's bars.
+    They follow on the state that is stored with the row before that bar.
     """
-    symbols = changed.select("symbol")
-    affected = bars.join(symbols, "symbol", "left_semi")
-    fresh = backtest(affected, params).join(changed, "symbol").filter(
-        F.col("bar_date") >= F.col("from_date")).drop("from_date")
-    stored = table.read().join(changed, "symbol").filter(
-        F.col("bar_date") < F.col("from_date")).drop("from_date")
-    table.replace_symbols(stored.unionByName(fresh), symbols)
+    fresh = bars.join(changed, "symbol").filter("bar_date >= from_date")
+    kept = table.read().join(changed, "symbol").filter("bar_date < from_date").drop("from_date")
+    latest = Window.partitionBy("symbol").orderBy(F.desc("bar_date"))
+    recent = kept.withColumn("nth", F.row_number().over(latest)).filter(F.col("nth") <= params.sma_long)
+    table.replace_symbols(kept.unionByName(continue_backtest(fresh, recent, params)),
+                          changed.select("symbol"))
