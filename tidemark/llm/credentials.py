@@ -27,7 +27,7 @@ HEX = r"[0-9a-f]{16,}"
 ASSIGNED_LENGTH = 12
 
 # The patterns of weak candidates.
-MIXED = r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[0-9+/]*[A-Za-z])[A-Za-z0-9+/]{32,}={0,2}"
+MIXED = r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[0-9+/]*[A-Za-z])[A-Za-z0-9+/]{32,}={0,2}"
 ENDPOINT = r"""https?://[^\s"'<>]{4,}"""
 
 KINDS = ["assign", "access", "hex", "mixed", "endpoint"]
