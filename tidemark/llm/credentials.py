@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import pick
 
-SCOPE = 256  # characters between the starts of two linked parts, at most
+SCOPE = 256  # characters between the end of one linked part and the start of the other, at most
 
 # The patterns of strong candidates, in the order in which equal starts are listed.
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -82,7 +82,8 @@ def linked_parts(found: DataFrame) -> DataFrame:
     anchors = (both.select("row", F.explode("strong").alias("anchor"))
                .withColumn("cell", cells(F.col("anchor.start"), F.col("anchor.end")))
                .groupBy("row", "cell").agg(F.collect_set("anchor").alias("anchors")))
-    near = F.exists("anchors", lambda a: F.abs(a["start"] - F.col("part.start")) <= SCOPE)
+    near = F.exists("anchors", lambda a: (a["start"] - F.col("part.end") <= SCOPE)
+                    & (F.col("part.start") - a["end"] <= SCOPE))
     same = F.exists("anchors", lambda a: (a["start"] < F.col("part.end"))
                     & (a["end"] > F.col("part.start")))
     return (weak.join(anchors, ["row", "cell"])
