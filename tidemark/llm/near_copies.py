@@ -7,11 +7,17 @@ shingles are numbered, so that each occurrence can be drawn. Texts with an equal
 sketch meet in a bucket. The alignment that decides takes each shingle once, so that
 a line that both texts repeat many times does not make them copies.
 
-In a bucket each text is aligned with one text only, the bucket's hub. The hub is the
-text that meets the most others over all buckets. Copies that were edited apart from
+In a bucket each text is first aligned with one text only, the bucket's hub. The hub is
+the text that meets the most others over all buckets. Copies that were edited apart from
 each other meet in the unedited text, which is therefore the hub where they are many;
-copies that share an edit also meet in buckets of their own. So the work grows with
-the number of texts and not with the square of a group.
+copies that share an edit also meet in buckets of their own. This joins most groups with
+work that grows with the number of texts and not with the square of a group.
+
+Texts whose buckets still hold several classes are then compared by their rarest
+shingles. If two texts are similar enough, the fifth of their shingles that comes first in
+one order for all texts has a shingle in common (Chaudhuri et al., "A primitive operator
+for similarity joins in data cleaning", 2006). With rare shingles first, a passage that
+many texts quote brings no pairs. So every two similar texts of a bucket end in one class.
 """
 
 from __future__ import annotations
@@ -33,6 +39,7 @@ SIMILARITY = 0.8
 SKETCHES = 24
 SAMPLED = 5  # shingles in a sketch
 CELLS = 2_000_000  # hashes held at once for one text
+SLOT_BITS = 18  # of the table that tells rare shingles from common ones
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -158,17 +165,103 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def _meetings(texts: DataFrame) -> DataFrame:
-    """Each text with the hub of every bucket in which it is not alone."""
+def _buckets(texts: DataFrame) -> DataFrame:
+    """The texts of every bucket that has more than one."""
     buckets = texts.select("node", F.posexplode("keys").alias("sketch", "key"))
     sizes = buckets.groupBy("sketch", "key").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = buckets.join(sizes, ["sketch", "key"]).checkpoint()
+    return buckets.join(sizes, ["sketch", "key"])
+
+
+def _meetings(shared: DataFrame) -> DataFrame:
+    """Each text with the hub of every bucket in which it is not alone."""
     central = shared.groupBy("node").agg(F.sum("size").alias("met"))
     hubs = (shared.join(central, "node").groupBy("sketch", "key")
             .agg(F.max(F.struct("met", "node"))["node"].alias("hub")))
     return shared.join(hubs, ["sketch", "key"]).filter("node <> hub").select("node", "hub").distinct()
 
 
+def _unsettled(shared: DataFrame, near: DataFrame) -> DataFrame:
+    """The texts that share a bucket with a text of another class, with their class."""
+    members = shared.join(near, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = (members.groupBy("sketch", "key").agg(F.min("root").alias("first"), F.max("root").alias("last"))
+               .filter("first <> last"))
+    return (members.join(several, ["sketch", "key"]).select("node", "root").distinct()
+            .withColumns({"id": F.xxhash64("node"), "class": F.xxhash64("root")}))
+
+
+def _rarest(texts: DataFrame) -> DataFrame:
+    """The shingles by which each text must meet all similar ones: rare ones first.
+
+    Shingles are ordered by how often their slot in a table of fixed size is used. Any
+    order finds all pairs; this one finds few others.
+    """
+    def items(batch: pa.RecordBatch) -> list[np.ndarray]:
+        words, n = word_hashes(batch.column("text"))
+        return [np.unique(shingles(w)) for w in np.split(words, np.cumsum(n)[:-1])]
+
+    def slots(shingle: np.ndarray) -> np.ndarray:
+        return ((shingle * _MIX) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for shingle in items(batch):
+                np.add.at(uses, slots(shingle), 1)
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["slot", "uses"])
+
+    uses = np.zeros(1 << SLOT_BITS, np.int64)
+    counted = texts.select("text").mapInArrow(count, "slot bigint, uses bigint")
+    for row in counted.groupBy("slot").agg(F.sum("uses").alias("uses")).toPandas().itertuples():
+        uses[row.slot] = row.uses
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = items(batch)
+            taken = []
+            for shingle in found:
+                most = len(shingle) - int(np.ceil(SIMILARITY * len(shingle) - 1e-9)) + 1
+                taken.append(shingle[np.lexsort((shingle, uses[slots(shingle)]))[:most]])
+            rows = np.repeat(np.arange(len(found)), [len(t) for t in taken])
+            left = np.concatenate([len(f) - np.arange(len(t)) for f, t in zip(found, taken)])
+            lengths = np.array([len(f) for f in found], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(rows)), batch.column("class").take(pa.array(rows)),
+                 pa.array(lengths[rows]), pa.array(left), pa.array(np.concatenate(taken).view(np.int64))],
+                ["id", "class", "length", "left", "shingle"])
+
+    return texts.select("id", "class", "text").mapInArrow(
+        first, "id bigint, class bigint, length bigint, left bigint, shingle bigint")
+
+
+def _apart(rarest: DataFrame) -> DataFrame:
+    """The pairs of texts that share a rare shingle but no class, if a link is possible.
+
+    From the first shingle that both have, they can share no more than what each has
+    ``left``. The shorter text must have more left than the longer one, so most shingles
+    that are not rare pair nothing. Classes are paired before their texts, so that a large
+    class brings no pairs of its own.
+    """
+    several = (rarest.groupBy("shingle").agg(F.min("class").alias("first"), F.max("class").alias("last"))
+               .filter("first <> last").select("shingle"))
+    longer = (rarest.join(several, "shingle").select("shingle", "class", "id", "length", "left")
+              .checkpoint().toDF("shingle", "other", "other_id", "other_length", "other_left"))
+    shorter = (longer.toDF("shingle", "class", "id", "length", "left")
+               .filter(F.col("left") / (2 * F.col("length") - F.col("left")) >= SIMILARITY))
+    ends = F.min("length").alias("least"), F.max("left").alias("most")
+    other_ends = F.min("other_length").alias("other_least"), F.max("other_left").alias("other_most")
+    possible = (F.least("most", "other_most") * (1 + SIMILARITY)
+                >= (F.col("least") + F.col("other_least")) * SIMILARITY - 1e-6)
+    classes = (shorter.groupBy("shingle", "class").agg(*ends)
+               .join(longer.groupBy("shingle", "other").agg(*other_ends), "shingle")
+               .filter((F.col("class") != F.col("other")) & possible).select("shingle", "class", "other"))
+    common = F.least("left", "other_left")
+    return (classes.checkpoint().join(shorter, ["shingle", "class"]).join(longer, ["shingle", "other"])
+            .filter((F.struct("length", "id") < F.struct("other_length", "other_id"))
+                    & (common / (F.col("length") + F.col("other_length") - common) >= SIMILARITY))
+            .select("id", "other_id").distinct())
+
+
 def _aligned(pairs: DataFrame) -> DataFrame:
     """The pairs whose texts (``text`` and ``hub_text``) are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,20 +303,27 @@ def find_copies(docs: DataFrame) -> DataFrame:
     texts = (sketched.filter("digest is not null").groupBy("digest")
              .agg(F.min(F.struct("doc_id", "keys")).alias("least"))
              .select(F.struct("least.doc_id", "digest").alias("node"), "least.keys"))
-    pairs = _meetings(texts).checkpoint()
-
-    needed = pairs.select("node").union(pairs.select("hub")).distinct()
+    shared = _buckets(texts).checkpoint()
+    needed = shared.select("node").distinct()
     # Stored, so that the joins below read plain shuffles, which Spark splits where a hub
     # has very many texts.
     path = shared_folder(spark, "candidates")
     (rows.withColumn("node", F.struct("doc_id", "digest")).join(needed, "node", "left_semi")
      .select("node", "text").write.parquet(path))
     bodies = spark.read.parquet(path)
-    sides = (pairs.join(bodies, "node")
-             .join(bodies.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub"))
-    links = _aligned(sides.withColumnsRenamed({"node": "a", "hub": "b"}))
-    near = components(links).select(F.col("node.digest").alias("digest"),
-                                    F.col("root.doc_id").alias("near_id"))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        sides = (pairs.checkpoint().join(bodies, "node")
+                 .join(bodies.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub"))
+        return _aligned(sides.withColumnsRenamed({"node": "a", "hub": "b"}))
+
+    near = components(links(_meetings(shared)))
+    left = _unsettled(shared, near).checkpoint()
+    pairs = _apart(_rarest(left.join(bodies, "node")).checkpoint())
+    named = (pairs.join(left.select("id", "node"), "id")
+             .join(left.select(F.col("id").alias("other_id"), F.col("node").alias("hub")), "other_id"))
+    near = components(near.toDF("a", "b").unionByName(links(named.select("node", "hub"))))
+    near = near.select(F.col("node.digest").alias("digest"), F.col("root.doc_id").alias("near_id"))
     equal = texts.select("node.digest", F.col("node.doc_id").alias("equal_id"))
     classes = equal.join(near, "digest", "left").select(
         "digest", F.coalesce("near_id", "equal_id").alias("class_id")).checkpoint()
