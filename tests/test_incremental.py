@@ -100,6 +100,20 @@ def test_job_stopped_after_any_write_catches_up(spark, scratch_dir, monkeypatch,
     assert_same_backtest(stored, strat.backtest(full))
 
 
+def test_rows_that_arrive_late_for_a_finished_day(spark, scratch_dir):
+    rows = [(i, "AAA", datetime.date(2024, 1, i), 1.0, 1.0, 1.0, str(i), 1.0, 1, datetime.datetime(2024, 6, 1, i))
+            for i in range(1, 9)]  # made-up bars, all downloaded on one day
+    for known in (rows[:3] + rows[5:], rows):
+        raw = spark.createDataFrame(known, streams.RAW_SCHEMA)
+        bars = incremental.upsert_batches(spark, raw, f"{scratch_dir}/bars", f"{scratch_dir}/log",
+                                          backtest_path=f"{scratch_dir}/bt")
+    full = src.ingest_bars(raw)
+    assert _sorted(bars) == _sorted(full)
+    stored = SymbolTable(spark, f"{scratch_dir}/bt", strat.BACKTEST_SCHEMA).read()
+    assert_same_backtest(stored, strat.backtest(full))
+    assert not incremental.batch_days(raw, 9, incremental.CommitLog(spark, f"{scratch_dir}/log").committed())
+
+
 def test_stopped_stream_refreshes_indicators(spark, scratch_dir, monkeypatch):
     rows = [(1, "AAA", datetime.date(2024, 1, d), 1.0, 1.0, 1.0, str(d), 1.0, 1, datetime.datetime(2024, 6, 1))
             for d in range(1, 9)]  # made-up bars

@@ -7,8 +7,9 @@ brought up to date for the symbols the batch touched: their rows from the
 first changed bar on are recomputed and replaced. The smoothed gain and loss, position
 and growth stored with each row let them follow on the row before, without its history.
 
-A small commit log records every finished day. A rerun skips committed days and
-resumes at the first uncommitted one. If a job stops after it stored a batch's bars
+A small commit log records every finished day with the number and a hash sum of its
+rows. A rerun skips the days that have not changed since and takes all others, so rows
+that arrive late for a finished day are merged as well. If a job stops after it stored a batch's bars
 and before it refreshed the backtest, the rerun finds the batch's own rows in the
 stored bars; it takes them for changes as well and refreshes the backtest then.
 """
@@ -32,14 +33,18 @@ from tidemark.sources.bars import CLEAN_BARS_SCHEMA, merge_bars, valid_rows
 DAYS_PER_BATCH = 366
 
 
-def batch_days(raw: DataFrame, days_per_batch: int, done: set[str] = frozenset()) -> list[list[str]]:
-    """The days of ``fetched_at`` not in ``done``, in order, split into batches.
+def batch_days(raw: DataFrame, days_per_batch: int,
+               done: set[str] = frozenset()) -> list[list[tuple[str, str]]]:
+    """The days of ``fetched_at`` whose rows are not in ``done``, in order, split into batches.
 
-    Days are ISO dates. The list is bounded by the calendar.
+    Each is an ISO date and a name for the day with its present rows, made of their number
+    and a hash sum. The list is bounded by the calendar.
     """
-    days = [r["d"].isoformat() for r in raw.select(F.to_date("fetched_at").alias("d")).distinct()
-            .orderBy("d").collect()]
-    left = [d for d in days if d not in done]
+    row = F.xxhash64(*raw.columns).cast("decimal(38,0)")
+    days = [(r["d"].isoformat(), f"{r['d'].isoformat()}_{r['n']}_{int(r['rows'])}") for r in
+            raw.groupBy(F.to_date("fetched_at").alias("d"))
+            .agg(F.count("*").alias("n"), F.sum(row).alias("rows")).orderBy("d").collect()]
+    left = [(day, name) for day, name in days if name not in done]
     return [left[i:i + days_per_batch] for i in range(0, len(left), days_per_batch)]
 
 
@@ -84,19 +89,19 @@ def changed_from(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_batches(spark: SparkSession, raw: DataFrame, bars_path: str, log_path: str,
                    days_per_batch: int = DAYS_PER_BATCH, backtest_path: str | None = None,
                    params: RuleParams = RuleParams()) -> DataFrame:
-    """Merge every uncommitted day into the stored bars (and backtest); return the bars."""
+    """Merge every day that is new or has new rows into the stored bars (and backtest); return the bars."""
     bars = SymbolTable(spark, bars_path, CLEAN_BARS_SCHEMA)
     bt_table = SymbolTable(spark, backtest_path, f"{BACKTEST_SCHEMA}, {STATE_SCHEMA}") if backtest_path else None
     log = CommitLog(spark, log_path)
     for days in batch_days(raw, days_per_batch, log.committed()):
-        incoming = valid_rows(batch_rows(raw, days))
+        incoming = valid_rows(batch_rows(raw, [day for day, _ in days]))
         if bt_table is not None:
             changed = changed_from(bars.read(), incoming).checkpoint()
         bars.upsert(incoming, merge_bars)
         if bt_table is not None:
             _refresh_backtest(bars.read(), bt_table, changed, params)
-        for day in days:
-            log.commit(day)
+        for _, name in days:
+            log.commit(name)
     return bars.read()
 
 
