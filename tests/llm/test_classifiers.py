@@ -18,15 +18,21 @@ def edits(a, b):
 
 
 def test_automaton_against_edit_distance():
-    terms = [Term("abcab"), Term("bac"), Term("abcabcab"), Term("cab", open=True)]
+    terms = [Term("abcab"), Term("bac"), Term("abcabcab"), Term("cab", open=True), Term("bcacb", open=True)]
     lexicon, rng = FuzzyLexicon(terms), random.Random(2)
     for _ in range(5000):
         word = "".join(rng.choice("abcx") for _ in range(rng.randint(1, 10)))
         near = [d for t in terms for d in
-                [0 if t.open and word.startswith(t.text) else edits(t.text, word)] if d <= t.edits]
+                [min(edits(t.text, word[:n]) for n in range(len(word) + 1)) if t.open else edits(t.text, word)]
+                if d <= t.edits]
         assert lexicon.match(word) == min(near, default=None), word
 
 
+def test_misspelled_words_with_varied_endings():
+    lexicon = FuzzyLexicon([Term("grobnik", open=True)])  # a made-up stem
+    assert [lexicon.match(w) for w in ("grobnikische", "grobmikischen", "gronikes", "grabmikes")] == [0, 1, 1, None]
+
+
 def test_quoted_matches_are_told_apart():
     lexicon = FuzzyLexicon([Term("scoundrel")])
     assert toxicity.features("You scoundrel! scoundrl", lexicon)[:3] == tuple(np.log1p([1, 1, 0]))

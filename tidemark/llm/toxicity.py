@@ -50,8 +50,11 @@ class Term:
 
     @property
     def edits(self) -> int:
-        """Typing errors tolerated: none in short terms, where they make other words."""
-        return 0 if len(self.text) < 5 or self.open else 1 if len(self.text) < 8 else 2
+        """Typing errors tolerated: none in short terms, where they make other words.
+
+        In an open stem they are errors within the stem.
+        """
+        return 0 if len(self.text) < 5 else 1 if len(self.text) < 8 else 2
 
 
 class FuzzyLexicon:
