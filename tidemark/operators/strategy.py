@@ -38,9 +38,10 @@ BACKTEST_SCHEMA = (
 
 
 # What a stored backtest keeps of each bar besides, so that later bars can follow on it.
-STATE_COLUMNS = ["bar_no", "smoothed_gain", "smoothed_loss", "growth"]
+STATE_COLUMNS = ["bar_no", "smoothed_gain", "smoothed_loss", "growth", "ema_12", "ema_26", "macd"]
 
-STATE_SCHEMA = "bar_no int, smoothed_gain double, smoothed_loss double, growth double"
+STATE_SCHEMA = ("bar_no int, smoothed_gain double, smoothed_loss double, growth double, "
+                "ema_12 double, ema_26 double, macd double")
 
 
 @dataclass(frozen=True)
@@ -120,8 +121,9 @@ def continue_backtest(bars: DataFrame, stored: DataFrame, params: RuleParams = R
     """Backtest rows of ``bars`` that follow on stored rows, with the state to go on from.
 
     ``stored`` holds rows of this function: of each symbol the last ``params.sma_long``
-    before its ``bars``, or all if it has fewer. The smoothed gain and loss, the position
-    and the growth of the last one carry on, so earlier history is not needed.
+    before its ``bars``, or all if it has fewer. The smoothed values, the position and the
+    growth of the last one carry on, so earlier history is not needed. MACD comes along for
+    indicator tables.
     """
     w, a = series_window(), 1.0 / params.rsi_window
     rows = stored.select("symbol", "bar_date", "close", "position", *STATE_COLUMNS, F.lit(True).alias("old"))
@@ -133,8 +135,11 @@ def continue_backtest(bars: DataFrame, stored: DataFrame, params: RuleParams = R
     # Of the stored rows only the last one stays, as the start of the series.
     rows = rows.withColumns({"change": change, "next_old": F.lead("old").over(w)}).filter(
         "NOT old OR NOT next_old")
+    # An average of closes starts with the stored average in place of the stored close.
     rows = with_emas(rows, {"gain": (F.greatest("change", F.lit(0.0)), a),
-                            "loss": (F.greatest(-F.col("change"), F.lit(0.0)), a)}, ["symbol"])
+                            "loss": (F.greatest(-F.col("change"), F.lit(0.0)), a),
+                            **{name: (F.coalesce(name, "close"), 2.0 / (length + 1))
+                               for name, length in (("ema_12", 12), ("ema_26", 26))}}, ["symbol"])
     later = F.row_number().over(w) - 1
     rows = rows.withColumns({"held": F.col("position"), "grown": F.col("growth"), "later": later})
     faded = F.pow(F.lit(1 - a), F.col("later"))
@@ -143,6 +148,7 @@ def continue_backtest(bars: DataFrame, stored: DataFrame, params: RuleParams = R
         "smoothed_gain": F.col("gain") + faded * F.coalesce(F.first("smoothed_gain").over(w), F.lit(0.0)),
         "smoothed_loss": F.col("loss") + faded * F.coalesce(F.first("smoothed_loss").over(w), F.lit(0.0)),
     })
+    rows = rows.withColumn("macd", F.when(F.col("bar_no") >= 26, F.col("ema_12") - F.col("ema_26")))
     rsi = F.when(F.col("smoothed_loss") == 0, 100.0).otherwise(
         100.0 - 100.0 / (1.0 + F.col("smoothed_gain") / F.col("smoothed_loss")))
     rows = with_signals(rows.withColumn("rsi", F.when(F.col("bar_no") >= params.rsi_window, rsi)), params)

@@ -1,119 +1,134 @@
-"""Batch maintenance of the clean bars and the backtest as downloads arrive.
-
-The download log arrives in batches by calendar day of ``fetched_at``. Each
-batch is cleaned as in the full ingest and merged into the stored clean bars
-(the later download wins, keys are never deleted). The backtest is then
-brought up to date for the symbols the batch touched: their rows from the
-first changed bar on are recomputed and replaced. The smoothed gain and loss, position
-and growth stored with each row let them follow on the row before, without its history.
-
-A small commit log records every finished day with the number and a hash sum of its
-rows. A rerun skips the days that have not changed since and takes all others, so rows
-that arrive late for a finished day are merged as well. If a job stops after it stored a batch's bars
-and before it refreshed the backtest, the rerun finds the batch's own rows in the
-stored bars; it takes them for changes as well and refreshes the backtest then.
+"""Maintenance of the clean bars, the backtest and the alerts as downloads arrive.
+
+A batch of downloads is added to the stored bars. The bars in it whose close is new or
+differs from the one in the stored backtest tell from which day on each symbol's rows have
+to be computed again; a bar that is downloaded once more with the same close changes
+nothing. The rows from that day on follow on the state that is stored with the row before,
+without the history before it.
+
+``merge_new_days`` takes a download log by calendar day of ``fetched_at``. A table of
+finished days keeps the number and a hash sum of each day's rows, so a rerun takes the days
+that are new or have gained rows. A job that stops before a batch is recorded there takes
+that batch again, which gives the same tables.
 """
 
 from __future__ import annotations
 
-import datetime
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.strategy import (
-    BACKTEST_SCHEMA, STATE_SCHEMA, RuleParams, continue_backtest,
-)
-from tidemark.plans.store import SymbolTable
-from tidemark.sources.bars import CLEAN_BARS_SCHEMA, merge_bars, valid_rows
+from tidemark.operators.alerts import ALERT_KEY, ALERTS_SCHEMA, signal_alerts
+from tidemark.operators.strategy import BACKTEST_SCHEMA, STATE_SCHEMA, RuleParams, continue_backtest
+from tidemark.plans import store
+from tidemark.sources.bars import BAR_KEY, latest_bars, valid_rows
 
+DAYS_PER_BATCH = 366  # fetch days that one batch takes when there is a backlog
 
-# Fetch days that one batch takes when there is a backlog.
-DAYS_PER_BATCH = 366
+FINISHED_SCHEMA = "day date, n bigint, hash_sum decimal(38,0), batch bigint"
+RESULTS_SCHEMA = f"{BACKTEST_SCHEMA}, {STATE_SCHEMA}"
+STORED_ALERTS_SCHEMA = f"{ALERTS_SCHEMA}, standing boolean"
 
 
-def batch_days(raw: DataFrame, days_per_batch: int,
-               done: set[str] = frozenset()) -> list[list[tuple[str, str]]]:
-    """The days of ``fetched_at`` whose rows are not in ``done``, in order, split into batches.
+def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean bars of all downloads merged so far."""
+    return latest_bars(store.downloaded_bars(spark, f"{folder}/bars"))
 
-    Each is an ISO date and a name for the day with its present rows, made of their number
-    and a hash sum. The list is bounded by the calendar.
-    """
-    row = F.xxhash64(*raw.columns).cast("decimal(38,0)")
-    days = [(r["d"].isoformat(), f"{r['d'].isoformat()}_{r['n']}_{int(r['rows'])}") for r in
-            raw.groupBy(F.to_date("fetched_at").alias("d"))
-            .agg(F.count("*").alias("n"), F.sum(row).alias("rows")).orderBy("d").collect()]
-    left = [(day, name) for day, name in days if name not in done]
-    return [left[i:i + days_per_batch] for i in range(0, len(left), days_per_batch)]
 
+def stored_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest of the stored bars, with MACD and the state that later bars follow on."""
+    return store.latest_results(store.results_before(spark, f"{folder}/results", RESULTS_SCHEMA))
 
-def batch_rows(raw: DataFrame, days: list[str]) -> DataFrame:
-    return raw.filter(F.to_date("fetched_at").isin([datetime.date.fromisoformat(d) for d in days]))
 
+def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that the signals of the stored backtest call for."""
+    rows = store.results_before(spark, f"{folder}/alerts", STORED_ALERTS_SCHEMA)
+    return store.latest_results(rows, ALERT_KEY).filter("standing").drop("standing")
 
-class CommitLog:
-    """Names of committed days, one marker file each in a shared folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def changed_from(spark: SparkSession, folder: str, raw: DataFrame, batch: int) -> DataFrame:
+    """Per symbol in ``raw``, the first day whose stored close is not the one in the results.
 
-    def committed(self) -> set[str]:
-        p = self._Path(self.path)
-        if not self._fs.exists(p):
-            return set()
-        return {s.getPath().getName() for s in self._fs.listStatus(p)}
+    Only days that ``raw`` has are compared. Parquet statistics keep the scan to
+    partitions with bars as late as the first of them.
+    """
+    keys = valid_rows(raw).select(*BAR_KEY).distinct()
+    first = keys.agg(F.min("bar_date")).first()[0]
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("bar_date") >= F.lit(first)).join(keys, BAR_KEY, "left_semi")
+    now = latest_bars(touched(store.downloaded_bars(spark, f"{folder}/bars")))
+    known = store.latest_results(touched(
+        store.results_before(spark, f"{folder}/results", RESULTS_SCHEMA, batch)
+        .select(*BAR_KEY, F.col("close").alias("known_close"), "batch")))
+    return (now.join(known, BAR_KEY, "left").filter(~F.col("close").eqNullSafe(F.col("known_close")))
+            .groupBy("symbol").agg(F.min("bar_date").alias("from_date")))
+
+
+def refresh_results(spark: SparkSession, folder: str, changed: DataFrame, batch: int,
+                    params: RuleParams = RuleParams()) -> None:
+    """Compute the rows of the ``changed`` symbols from their ``from_date`` on."""
+    bars = store.downloaded_bars(spark, f"{folder}/bars").join(changed, "symbol")
+    results = store.results_before(spark, f"{folder}/results", RESULTS_SCHEMA, batch).join(changed, "symbol")
+    kept = store.latest_results(results.filter("bar_date < from_date").drop("from_date"))
+    latest = Window.partitionBy("symbol").orderBy(F.desc("bar_date"))
+    recent = kept.withColumn("nth", F.row_number().over(latest)).filter(F.col("nth") <= params.sma_long)
+    store.write_results(continue_backtest(latest_bars(bars.filter("bar_date >= from_date")), recent, params),
+                        f"{folder}/results", batch)
 
-    def commit(self, name: str) -> None:
-        self._fs.create(self._Path(os.path.join(self.path, name)), True).close()
 
+def refresh_alerts(spark: SparkSession, folder: str, changed: DataFrame, batch: int) -> None:
+    """Store the alerts of the results of ``batch``, and which earlier ones no longer stand."""
+    results = store.results_before(spark, f"{folder}/results", RESULTS_SCHEMA).filter(F.col("batch") == batch)
+    new = signal_alerts(results).withColumn("standing", F.lit(True))
+    earlier = store.latest_results(
+        store.results_before(spark, f"{folder}/alerts", STORED_ALERTS_SCHEMA, batch)
+        .join(changed, "symbol").filter("bar_date >= from_date").drop("from_date"), ALERT_KEY)
+    gone = earlier.filter("standing").join(new, ALERT_KEY, "left_anti").withColumn("standing", F.lit(False))
+    store.write_results(new.unionByName(gone), f"{folder}/alerts", batch)
 
-def changed_from(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per symbol, the first bar_date whose stored bar the batch adds, replaces or has written.
 
-    A stored bar from the very download that arrives counts as changed: it may have been
-    stored by a job that stopped before it refreshed what depends on it.
-    """
-    best = merge_bars(incoming.limit(0), incoming)
-    joined = best.alias("n").join(stored.alias("o"), ["symbol", "bar_date"], "left")
-    wins = (F.col("o.fetched_at").isNull()
-            | (F.struct(F.col("n.fetched_at"), F.col("n.fetch_id"))
-               >= F.struct(F.col("o.fetched_at"), F.col("o.fetch_id"))))
-    return joined.filter(wins).groupBy("symbol").agg(F.min("bar_date").alias("from_date"))
-
-
-def upsert_batches(spark: SparkSession, raw: DataFrame, bars_path: str, log_path: str,
-                   days_per_batch: int = DAYS_PER_BATCH, backtest_path: str | None = None,
-                   params: RuleParams = RuleParams()) -> DataFrame:
-    """Merge every day that is new or has new rows into the stored bars (and backtest); return the bars."""
-    bars = SymbolTable(spark, bars_path, CLEAN_BARS_SCHEMA)
-    bt_table = SymbolTable(spark, backtest_path, f"{BACKTEST_SCHEMA}, {STATE_SCHEMA}") if backtest_path else None
-    log = CommitLog(spark, log_path)
-    for days in batch_days(raw, days_per_batch, log.committed()):
-        incoming = valid_rows(batch_rows(raw, [day for day, _ in days]))
-        if bt_table is not None:
-            changed = changed_from(bars.read(), incoming).checkpoint()
-        bars.upsert(incoming, merge_bars)
-        if bt_table is not None:
-            _refresh_backtest(bars.read(), bt_table, changed, params)
-        for _, name in days:
-            log.commit(name)
-    return bars.read()
-
-
-def _refresh_backtest(bars: DataFrame, table: SymbolTable, changed: DataFrame,
-                      params: RuleParams) -> None:
-    """Recompute the changed symbols' rows from their first changed bar on.
-
-    They follow on the state that is stored with the row before that bar.
+def merge_batch(spark: SparkSession, folder: str, raw: DataFrame, batch: int, results: bool = True,
+                alerts: bool = False, params: RuleParams = RuleParams()) -> None:
+    """Merge raw downloads into the tables below ``folder``.
+
+    ``batch`` must exceed the numbers of all finished batches; a batch that did not
+    finish is repeated under its number.
     """
-    fresh = bars.join(changed, "symbol").filter("bar_date >= from_date")
-    kept = table.read().join(changed, "symbol").filter("bar_date < from_date").drop("from_date")
-    latest = Window.partitionBy("symbol").orderBy(F.desc("bar_date"))
-    recent = kept.withColumn("nth", F.row_number().over(latest)).filter(F.col("nth") <= params.sma_long)
-    table.replace_symbols(kept.unionByName(continue_backtest(fresh, recent, params)),
-                          changed.select("symbol"))
+    store.add_downloads(spark, f"{folder}/bars", raw)
+    if not (results or alerts):
+        return
+    changed = changed_from(spark, folder, raw, batch).checkpoint()
+    if changed.isEmpty():
+        return
+    refresh_results(spark, folder, changed, batch, params)
+    if alerts:
+        refresh_alerts(spark, folder, changed, batch)
+
+
+def _finished(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{folder}/finished"
+    spark.createDataFrame([], FINISHED_SCHEMA).write.mode("ignore").parquet(path)
+    return spark.read.schema(FINISHED_SCHEMA).parquet(path)
+
+
+def new_days(raw: DataFrame, finished: DataFrame) -> DataFrame:
+    """The days of ``fetched_at`` in ``raw`` that are new or whose rows have changed since."""
+    hashed = F.xxhash64(*raw.columns).cast("decimal(38,0)")
+    days = raw.groupBy(F.to_date("fetched_at").alias("day")).agg(
+        F.count("*").alias("n"), F.sum(hashed).cast("decimal(38,0)").alias("hash_sum"))
+    return days.join(finished, ["day", "n", "hash_sum"], "left_anti")
+
+
+def merge_new_days(spark: SparkSession, raw: DataFrame, folder: str, results: bool = True,
+                   days_per_batch: int = DAYS_PER_BATCH, params: RuleParams = RuleParams()) -> None:
+    """Merge every day of the log that is new or has gained rows, in batches of days."""
+    finished = _finished(spark, folder)
+    batch = finished.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0]
+    days = new_days(raw, finished).orderBy("day").collect()  # bounded by the calendar
+    for start in range(0, len(days), days_per_batch):
+        part = days[start:start + days_per_batch]
+        rows = raw.filter(F.to_date("fetched_at").isin([d["day"] for d in part]))
+        merge_batch(spark, folder, rows, batch, results, params=params)
+        spark.createDataFrame([(*d, batch) for d in part], FINISHED_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{folder}/finished")
+        batch += 1

@@ -25,7 +25,6 @@ from tidemark.operators import strategy as strat
 from tidemark.functions.text import normalize_symbol
 from tidemark.plans import daily_run, dispatch, incremental
 from tidemark.plans import tables as tb
-from tidemark.plans.store import SymbolTable
 from tidemark.session import job_folder, shared_folder
 from tidemark.sources import bars as src
 from tidemark.sources import panel, sinks
@@ -498,38 +497,32 @@ def daily_strategy_run(spark: SparkSession, root: str, run_id: int | None = None
 # Incremental and streaming maintenance.
 
 def bar_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the new days of the download log into the stored bars table; return the table."""
-    base = job_folder(spark, root, "bar_upsert_merge")
-    return incremental.upsert_batches(spark, tb.raw_bars(spark, root), f"{base}/bars", f"{base}/days")
+    """Merge the new days of the download log into the stored bars; return the clean bars."""
+    folder = job_folder(spark, root, "bar_upsert_merge")
+    incremental.merge_new_days(spark, tb.raw_bars(spark, root), folder, results=False)
+    return incremental.stored_bars(spark, folder)
 
 
 def backtest_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Bring a stored backtest up to date with the new days of the download log; return it."""
-    base = job_folder(spark, root, "backtest_incremental")
-    incremental.upsert_batches(spark, tb.raw_bars(spark, root), f"{base}/bars", f"{base}/days",
-                               backtest_path=f"{base}/backtest")
-    return SymbolTable(spark, f"{base}/backtest", strat.BACKTEST_SCHEMA).read()
-
-
-def _download_stream(spark: SparkSession, root: str) -> DataFrame:
-    return streams.read_download_stream(spark, root, pattern="bar_fetches.parquet")
+    folder = job_folder(spark, root, "backtest_incremental")
+    incremental.merge_new_days(spark, tb.raw_bars(spark, root), folder)
+    return incremental.stored_results(spark, folder).select(*strat.BACKTEST_COLUMNS)
 
 
 def bar_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    base = job_folder(spark, root, "bar_stream_ingest")
-    return streams.bar_stream_ingest(spark, _download_stream(spark, root), f"{base}/bars",
-                                     f"{base}/_checkpoint")
+    """Stream what is new in the download log into the stored bars; return the clean bars."""
+    return streams.bar_stream_ingest(spark, src.table_path(root, "bar_fetches"),
+                                     job_folder(spark, root, "bar_stream_ingest"))
 
 
 def indicator_stream_update(spark: SparkSession, root: str) -> DataFrame:
-    base = job_folder(spark, root, "indicator_stream_update")
-    return streams.indicator_stream_update(spark, _download_stream(spark, root),
-                                           f"{base}/bars", f"{base}/indicators",
-                                           f"{base}/_checkpoint")
+    """Stream what is new in the download log into the stored indicators; return them."""
+    return streams.indicator_stream_update(spark, src.table_path(root, "bar_fetches"),
+                                           job_folder(spark, root, "indicator_stream_update"))
 
 
 def streaming_signal_alerts(spark: SparkSession, root: str) -> DataFrame:
-    base = job_folder(spark, root, "streaming_signal_alerts")
-    return streams.streaming_signal_alerts(spark, _download_stream(spark, root),
-                                           f"{base}/bars", f"{base}/alerts",
-                                           f"{base}/_checkpoint")
+    """Stream what is new in the download log into the stored alerts; return those that stand."""
+    return streams.streaming_signal_alerts(spark, src.table_path(root, "bar_fetches"),
+                                           job_folder(spark, root, "streaming_signal_alerts"))

@@ -1,114 +1,65 @@
-"""Symbol-keyed Parquet tables that are updated bucket by bucket and survive a stop.
+"""Stored bars and results that grow by plain Parquet partitions.
 
-A table is split by ``bucket = pmod(xxhash64(symbol), buckets)``. Its files are never
-changed. An update writes the new rows of the buckets that it touches to a folder of
-their own and then publishes a manifest, a small file that names the folder of every
-bucket. The manifest appears under its final name in one step, so readers see the
-table before or after an update, and a job that stops in between leaves the table as
-it was.
+Downloaded bars lie in one partition per fetch day; of several downloads of a bar, the
+latest is chosen when the table is read. Results, such as a backtest, lie in one partition
+per batch that changed them; the latest batch that has a row for a bar wins.
 
-The number of buckets is kept with the table. It bounds how much of the table an
-update of one symbol rewrites, and how many tasks write at once.
+A partition of bars only ever gains rows, and a row that it has already is not stored again,
+so a batch may be repeated. A batch of results is written whole, and while one is made only
+those before it are read, so a job that stopped in the middle simply makes its batch again.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.session import write_shared_file
+from tidemark.sources.bars import BAR_KEY, CLEAN_BARS_SCHEMA, latest_bars, valid_rows
 
-DEFAULT_BUCKETS = 64
 
+def stored_table(spark: SparkSession, path: str, schema: str, partition: str) -> DataFrame:
+    """The rows below ``path``, with the ``partition`` column last; none if nothing is stored yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
-def bucket_of(symbol: Column | str, buckets: int) -> Column:
-    c = F.col(symbol) if isinstance(symbol, str) else symbol
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
+def downloaded_bars(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored download of every bar, with its fetch day."""
+    return stored_table(spark, path, f"{CLEAN_BARS_SCHEMA}, fetched_on date", "fetched_on")
 
-class SymbolTable:
-    """A bucketed Parquet table keyed by symbol (and more key columns).
 
-    ``buckets`` holds for a new table; a stored one keeps its own number.
-    """
+def add_downloads(spark: SparkSession, path: str, raw: DataFrame) -> None:
+    """Store the valid bars of ``raw`` downloads, each in the partition of its fetch day.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str,
-                 buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = T._parse_datatype_string(schema)
-        self.columns = [f.name for f in self.schema.fields]
-        self._new_buckets = buckets
-        self._made: list[str] = []
-        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(
-            spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _manifest(self) -> dict:
-        """The latest manifest: its version, the number of buckets, and each bucket's folder."""
-        folder = self._Path(f"{self.path}/manifest")
-        names = [s.getPath().getName() for s in self._fs.listStatus(folder)] \
-            if self._fs.exists(folder) else []
-        versions = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
-        if not versions:
-            return {"version": 0, "buckets": self._new_buckets, "folders": {}}
-        rows = self.spark.read.text(f"{self.path}/manifest/{max(versions):010d}.json").collect()
-        return json.loads(rows[0]["value"])
-
-    def _publish(self, manifest: dict) -> None:
-        name = f"{self.path}/manifest/{manifest['version']:010d}.json"
-        draft = write_shared_file(self.spark, f"{self.path}/drafts/{uuid.uuid4().hex}",
-                                  json.dumps(manifest).encode())
-        self._fs.mkdirs(self._Path(f"{self.path}/manifest"))
-        if not self._fs.rename(self._Path(draft), self._Path(name)):
-            raise RuntimeError(f"{self.path} was changed by another job meanwhile")
-
-    def _read(self, manifest: dict, buckets: list[int] | None = None) -> DataFrame:
-        folders = [f for b, f in manifest["folders"].items() if buckets is None or int(b) in buckets]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{f}" for f in folders])
-
-    def read(self) -> DataFrame:
-        return self._read(self._manifest())
-
-    def _replace(self, manifest: dict, rows: DataFrame, touched: list[int]) -> None:
-        """Publish ``rows`` as the whole content of the ``touched`` buckets."""
-        version = manifest["version"] + 1
-        folder = f"data/{version:010d}-{uuid.uuid4().hex[:8]}"
-        (rows.select(*self.columns, bucket_of("symbol", manifest["buckets"]).alias("bucket"))
-         .repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}"))
-        written = {s.getPath().getName().removeprefix("bucket=") for s in
-                   self._fs.listStatus(self._Path(f"{self.path}/{folder}")) if s.isDirectory()}
-        folders = {b: f for b, f in manifest["folders"].items() if int(b) not in touched}
-        folders |= {b: f"{folder}/bucket={b}" for b in written}
-        self._publish({"version": version, "buckets": manifest["buckets"], "folders": folders})
-        self._made.append(folder)
-        # Readers may still hold the version before this one, so only older folders go.
-        used = {f.rsplit("/", 1)[0] for m in (manifest["folders"], folders) for f in m.values()}
-        for old in [m for m in self._made if m not in used]:
-            self._fs.delete(self._Path(f"{self.path}/{old}"), True)
-            self._made.remove(old)
-
-    def _touched(self, rows: DataFrame, manifest: dict) -> list[int]:
-        found = rows.select(bucket_of("symbol", manifest["buckets"]).alias("b")).distinct().collect()
-        return [r["b"] for r in found]
-
-    def replace_symbols(self, rows: DataFrame, symbols: DataFrame) -> None:
-        """Make ``rows`` the complete set of rows of each symbol in ``symbols``."""
-        manifest = self._manifest()
-        if touched := self._touched(symbols, manifest):
-            kept = self._read(manifest, touched).join(
-                symbols.select("symbol").distinct(), "symbol", "left_anti")
-            self._replace(manifest, kept.select(*self.columns).unionByName(
-                rows.select(*self.columns)), touched)
-
-    def upsert(self, rows: DataFrame, merge) -> None:
-        """Merge ``rows`` into the touched buckets with ``merge(stored, rows)``."""
-        manifest = self._manifest()
-        if touched := self._touched(rows, manifest):
-            self._replace(manifest, merge(self._read(manifest, touched), rows), touched)
+    A bar that was downloaded several times on one day is stored once, unless a later
+    download of that day arrives in a later batch. Only the partitions of the days in
+    ``raw`` are read, to leave out what they have.
+    """
+    day = F.to_date("fetched_at")
+    days = [r["day"] for r in raw.select(day.alias("day")).distinct().collect()]  # bounded by the calendar
+    keys = ["fetched_on", *BAR_KEY]
+    new = latest_bars(valid_rows(raw).withColumn("fetched_on", day), keys).alias("new")
+    known = downloaded_bars(spark, path).filter(F.col("fetched_on").isin(days)).alias("known")
+    same = [F.col(f"new.{k}") == F.col(f"known.{k}") for k in keys]
+    as_late = F.struct("known.fetched_at", "known.fetch_id") >= F.struct("new.fetched_at", "new.fetch_id")
+    # The hint spreads a day with many rows over several files and gathers small ones.
+    (new.join(known, [*same, as_late], "left_anti").hint("rebalance", "fetched_on")
+     .write.mode("append").partitionBy("fetched_on").parquet(path))
+
+
+def results_before(spark: SparkSession, path: str, schema: str, batch: int | None = None) -> DataFrame:
+    """All stored result rows, or those of the batches before ``batch``."""
+    rows = stored_table(spark, path, f"{schema}, batch bigint", "batch")
+    return rows if batch is None else rows.filter(F.col("batch") < batch)
+
+
+def latest_results(rows: DataFrame, keys: list[str] = BAR_KEY) -> DataFrame:
+    """Of each key the row of the latest batch."""
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("best"))
+    return best.select(*keys, *[F.col(f"best.{c}").alias(c) for c in values])
+
+
+def write_results(rows: DataFrame, path: str, batch: int) -> None:
+    """Store ``rows`` as the whole content of ``batch``."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")

@@ -21,7 +21,9 @@ from tidemark.functions.text import normalize_symbol, parse_number, strip_space
 
 BAR_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
 
-CLEAN_BAR_COLUMNS = ["symbol", "bar_date", *BAR_FIELDS, "fetch_id", "fetched_at"]
+BAR_KEY = ["symbol", "bar_date"]
+
+CLEAN_BAR_COLUMNS = [*BAR_KEY, *BAR_FIELDS, "fetch_id", "fetched_at"]
 
 CLEAN_BARS_SCHEMA = (
     "symbol string, bar_date date, open double, high double, low double, "
@@ -30,9 +32,13 @@ CLEAN_BARS_SCHEMA = (
 )
 
 
+def table_path(root: str, name: str) -> str:
+    """Where a stored table lies: one Parquet file or a folder of them."""
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark, root: str, name: str) -> DataFrame:
-    """Read one stored table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(root, name))
 
 
 def ohlcv_project(raw: DataFrame) -> DataFrame:
@@ -66,8 +72,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def _latest_row(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row with the greatest ``(fetched_at, fetch_id)``.
+def latest_bars(rows: DataFrame, keys: list[str] = BAR_KEY) -> DataFrame:
+    """Per key, the clean bar with the greatest ``(fetched_at, fetch_id)``.
 
     Exact copies share all values, so any tie left after the two ordering
     fields is between identical rows.
@@ -90,7 +96,7 @@ def valid_rows(raw: DataFrame) -> DataFrame:
 
 def ingest_bars(raw: DataFrame) -> DataFrame:
     """One clean bar per normalised (symbol, bar_date): the latest valid download."""
-    return _latest_row(valid_rows(raw), ["symbol", "bar_date"]).select(*CLEAN_BAR_COLUMNS)
+    return latest_bars(valid_rows(raw))
 
 
 def bars_as_of(raw: DataFrame, cutoff) -> DataFrame:
@@ -103,17 +109,6 @@ def bars_as_of(raw: DataFrame, cutoff) -> DataFrame:
     return ingest_bars(raw.filter(F.col("fetched_at") <= cutoff_col))
 
 
-def merge_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert clean ``incoming`` bars into ``stored`` clean bars.
-
-    An incoming row wins only with a greater ``(fetched_at, fetch_id)``; keys
-    are never deleted. Merging the same batch twice changes nothing, and the
-    result does not depend on the order of batches.
-    """
-    both = stored.select(*CLEAN_BAR_COLUMNS).unionByName(incoming.select(*CLEAN_BAR_COLUMNS))
-    return _latest_row(both, ["symbol", "bar_date"]).select(*CLEAN_BAR_COLUMNS)
-
-
 # Reference SQL for the clean bars, over a view named bar_fetches.
 CLEAN_BARS_SQL = r"""
 WITH v AS (

@@ -1,111 +1,80 @@
 """Structured Streaming maintenance of the clean bars, indicators and alerts.
 
-The download log is read as a file stream. Each micro-batch is cleaned and
-merged into the stored clean bars by ``foreachBatch``; the bars table itself
-is the state, and the stream's checkpoint records which files are done.
-Late and restated rows are never dropped: there is no watermark, and a row
-only wins against the stored bar with a greater ``(fetched_at, fetch_id)``.
-
-A replayed micro-batch (after a stop between a table update and the checkpoint
-commit) merges the same rows again, which leaves the bars as they are, and
-refreshes the derived tables of its symbols again, which the stop may have
-prevented.
-
-Derived tables are refreshed per micro-batch for the symbols whose bars
-changed: their indicators, or their alerts, are recomputed over the symbol's
-stored bars and replace the old rows, so an alert whose signal disappears
-after a restatement is deleted.
+A download log is a Parquet table that grows: new part files appear in its folder, or a
+file is written anew with more rows. Spark's file streams remember names only and would
+miss the second case. So the stream reads notices instead: before it starts, every file of
+the table that is new or has another size or time gets one. A micro-batch takes the files
+that its notices name and merges their rows into the stored tables.
+
+The checkpoint records which notices are done. Rows that were merged before change
+nothing, so a grown file may be read whole and a stopped micro-batch repeated. There is no
+watermark: late and restated rows are never dropped, and a row wins only with a greater
+``(fetched_at, fetch_id)``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.alerts import ALERTS_SCHEMA, signal_alerts
-from tidemark.operators.indicators import with_indicators
-from tidemark.operators.strategy import backtest
-from tidemark.plans.incremental import changed_from
-from tidemark.plans.store import SymbolTable
-from tidemark.sources.bars import CLEAN_BARS_SCHEMA, merge_bars, valid_rows
+from tidemark.plans.incremental import merge_batch, stored_alerts, stored_bars, stored_results
 
 RAW_SCHEMA = (
     "fetch_id bigint, symbol string, bar_date date, open double, high double, low double, "
     "close string, adj_close double, volume bigint, fetched_at timestamp"
 )
 
-INDICATORS_SCHEMA = (
-    "symbol string, bar_date date, close double, sma_20 double, sma_50 double, rsi double, "
-    "macd double"
-)
+NOTICE_SCHEMA = "file string, modified timestamp, size bigint"
+FILES_PER_NOTICE = 500  # files of one notice, which a micro-batch reads together
+
 
+def post_notices(spark: SparkSession, table: str, notices: str,
+                 files_per_notice: int = FILES_PER_NOTICE) -> None:
+    """Add a notice of each file of ``table`` (a file or a folder) that has none in its present state."""
+    files = spark.read.format("binaryFile").load(table).select(
+        F.col("_metadata.file_path").alias("file"), F.col("modificationTime").alias("modified"),
+        F.col("length").alias("size"))
+    spark.createDataFrame([], NOTICE_SCHEMA).write.mode("ignore").parquet(notices)
+    known = spark.read.schema(NOTICE_SCHEMA).parquet(notices)
+    new = files.join(known, files.columns, "left_anti").checkpoint()
+    if not new.isEmpty():
+        new.coalesce(1).write.mode("append").option("maxRecordsPerFile", files_per_notice).parquet(notices)
 
-def read_download_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                         files_per_trigger: int | None = None) -> DataFrame:
-    """The download log under ``folder`` as a stream of raw rows."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
 
+def run_bar_stream(spark: SparkSession, table: str, folder: str, results: bool = False,
+                   alerts: bool = False, files_per_notice: int = FILES_PER_NOTICE) -> StreamingQuery:
+    """Start a stream that brings the tables below ``folder`` up to date with ``table`` and stops.
 
-def indicator_table(bars: DataFrame) -> DataFrame:
-    out = with_indicators(bars.select("symbol", "bar_date", "close"), macd=True)
-    return out.select("symbol", "bar_date", "close", "sma_20", "sma_50", "rsi", "macd")
+    The checkpoint lies in ``folder`` as well; one does not work without the other.
+    """
+    notices = f"{folder}/notices"
+    post_notices(spark, table, notices, files_per_notice)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        files = [r["file"] for r in batch.select("file").distinct().collect()]
+        rows = spark.read.schema(RAW_SCHEMA).parquet(table).filter(F.col("_metadata.file_path").isin(files))
+        merge_batch(spark, folder, rows, batch_id, results, alerts)
 
-def _merge_batch(bars: SymbolTable, batch: DataFrame) -> DataFrame:
-    """Merge one micro-batch; return the symbols whose stored bars changed."""
-    incoming = valid_rows(batch)
-    changed = changed_from(bars.read(), incoming).select("symbol").checkpoint()
-    bars.upsert(incoming, merge_bars)
-    return changed
+    return (spark.readStream.schema(NOTICE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(notices)
+            .writeStream.foreachBatch(merge).option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(availableNow=True).start())
 
 
-def run_bar_stream(spark: SparkSession, stream: DataFrame, bars_path: str, checkpoint: str,
-                   indicators_path: str | None = None, alerts_path: str | None = None,
-                   available_now: bool = True):
-    """Start the stream into the clean bars (and optional indicator and alert tables).
+def bar_stream_ingest(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Merge what is new in ``table``; return the clean bars."""
+    run_bar_stream(spark, table, folder).awaitTermination()
+    return stored_bars(spark, folder)
 
-    With ``available_now`` the query processes everything available and
-    stops; otherwise it keeps running. Returns the streaming query.
-    """
-    bars = SymbolTable(spark, bars_path, CLEAN_BARS_SCHEMA)
-    ind = SymbolTable(spark, indicators_path, INDICATORS_SCHEMA) if indicators_path else None
-    alerts = SymbolTable(spark, alerts_path, ALERTS_SCHEMA) if alerts_path else None
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = _merge_batch(bars, batch)
-        if ind is None and alerts is None:
-            return
-        affected = bars.read().join(changed, "symbol", "left_semi")
-        if ind is not None:
-            ind.replace_symbols(indicator_table(affected), changed)
-        if alerts is not None:
-            alerts.replace_symbols(signal_alerts(backtest(affected)), changed)
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def bar_stream_ingest(spark: SparkSession, stream: DataFrame, bars_path: str,
-                      checkpoint: str) -> DataFrame:
-    """Run the stream to the end of the available input; return the clean bars table."""
-    run_bar_stream(spark, stream, bars_path, checkpoint).awaitTermination()
-    return SymbolTable(spark, bars_path, CLEAN_BARS_SCHEMA).read()
-
-
-def indicator_stream_update(spark: SparkSession, stream: DataFrame, bars_path: str,
-                            indicators_path: str, checkpoint: str) -> DataFrame:
-    run_bar_stream(spark, stream, bars_path, checkpoint,
-                   indicators_path=indicators_path).awaitTermination()
-    return SymbolTable(spark, indicators_path, INDICATORS_SCHEMA).read()
-
-
-def streaming_signal_alerts(spark: SparkSession, stream: DataFrame, bars_path: str,
-                            alerts_path: str, checkpoint: str) -> DataFrame:
-    run_bar_stream(spark, stream, bars_path, checkpoint,
-                   alerts_path=alerts_path).awaitTermination()
-    return SymbolTable(spark, alerts_path, ALERTS_SCHEMA).read()
+
+def indicator_stream_update(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Merge what is new in ``table``; return the indicators of every clean bar."""
+    run_bar_stream(spark, table, folder, results=True).awaitTermination()
+    return stored_results(spark, folder).select(
+        "symbol", "bar_date", "close", "sma_20", "sma_50", "rsi", "macd")
+
+
+def streaming_signal_alerts(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Merge what is new in ``table``; return the alerts that stand now."""
+    run_bar_stream(spark, table, folder, alerts=True).awaitTermination()
+    return stored_alerts(spark, folder)
