@@ -47,28 +47,15 @@ def test_lone_adjusted_close_is_reported(spark):
     assert [(r.symbol, r.missing) for r in skipped] == [("ZZ", "Open,High,Low,Close,Volume")]
 
 
-def test_align_then_unpivot_round_trip(spark, scratch_dir):
+def test_wide_lines_leave_cells_of_missing_bars_empty(spark):
     rows = [("AAA.X", datetime.date(2024, 1, 1), 1.0, 1.0, 1.0, 1.0, 1.0, 10),
-            ("AAA.X", datetime.date(2024, 1, 2), 2.0, 2.0, 2.0, 2.0, 2.0, 20),
-            ("BBB.X", datetime.date(2024, 1, 2), 3.0, 3.0, 3.0, 3.0, 3.0, 30),
-            ("BBB.X", datetime.date(2024, 1, 3), 4.0, 4.0, 4.0, 4.0, 4.0, 40)]
-    bars = spark.createDataFrame(rows, "symbol string, bar_date date, open double, "
-                                       "high double, low double, close double, "
-                                       "adj_close double, volume bigint")
-    wide = panel.align_wide(bars, ["AAA.X", "BBB.X"])
-    assert wide.count() == 3
-    path = os.path.join(scratch_dir, "wide")
-    sinks.write_wide_csv(wide, path)
-    text = []
-    for name in sorted(os.listdir(path)):
-        if name.endswith(".csv"):
-            text += open(os.path.join(path, name)).read().splitlines()
-    header = [t for t in text if t.startswith("Date")][0]
-    data = sorted(t for t in text if not t.startswith("Date"))
-    lines = lines_frame(spark, [header] + data)
-    back = panel.panel_ingest(lines).select("symbol", "bar_date", "close", "volume")
-    assert sorted(back.collect()) == sorted(bars.select("symbol", "bar_date", "close",
-                                                        "volume").collect())
+            ("BBB.X", datetime.date(2024, 1, 2), 3.0, 3.0, 3.0, 3.5, 3.0, None)]
+    bars = spark.createDataFrame(rows, "symbol string, bar_date date, open double, high double, "
+                                       "low double, close double, adj_close double, volume bigint")
+    lines = panel.wide_lines(bars).orderBy("line_no").collect()
+    assert [r.line for r in lines] == [
+        HEADER.removesuffix(",Adj_Close_ZZ"),
+        "2024-01-01,1.0,1.0,1.0,1.0,1.0,10,,,,,,", "2024-01-02,,,,,,,3.0,3.0,3.0,3.5,3.0,"]
 
 
 def test_backtest_csv_round_trip(spark, scratch_dir):

@@ -36,8 +36,8 @@ def bar_restatements(raw: DataFrame) -> DataFrame:
 def symbol_data_quality(raw: DataFrame, bars: DataFrame) -> DataFrame:
     """Per normalised symbol: log volume, copies, invalid closes, variants and bar coverage.
 
-    Copies are counted by grouping on every column first, a partial
-    aggregate that shrinks the data before the per-symbol totals.
+    Copies are counted by grouping on every column first, then the rows of each
+    download are totalled, so that a symbol's downloads are counted without a list of them.
     """
     cols = raw.columns
     distinct_rows = raw.groupBy(*cols).agg(F.count("*").alias("copies"))
@@ -46,14 +46,16 @@ def symbol_data_quality(raw: DataFrame, bars: DataFrame) -> DataFrame:
         F.col("symbol").alias("symbol_raw"), "fetch_id", "copies",
         parse_number("close").isNull().alias("invalid"),
     )
-    log = per_row.groupBy("symbol").agg(
+    totals = ["raw_rows", "repeated_rows", "invalid_close_rows", "variant_rows"]
+    per_download = per_row.groupBy("symbol", "fetch_id").agg(
         F.sum("copies").alias("raw_rows"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        F.size(F.collect_set("fetch_id")).cast("long").alias("fetches"),
         F.sum(F.when(F.col("invalid"), F.col("copies")).otherwise(0)).alias("invalid_close_rows"),
         F.sum(F.when(F.col("symbol_raw") != F.col("symbol"), F.col("copies")).otherwise(0))
         .alias("variant_rows"),
     )
+    log = per_download.groupBy("symbol").agg(
+        F.count("fetch_id").alias("fetches"), *[F.sum(c).alias(c) for c in totals])
     cover = bars.groupBy("symbol").agg(
         F.count("*").alias("bars"),
         F.min("bar_date").alias("first_date"),

@@ -147,24 +147,6 @@ def union_results(download_bars: DataFrame, panel_bars: DataFrame) -> DataFrame:
     return a.unionByName(b, allowMissingColumns=True).select(*cols)
 
 
-def align_wide(bars: DataFrame, symbols: list[str]) -> DataFrame:
-    """One row per date with ``<Field>_<symbol>`` columns for the listed symbols.
-
-    A pivot over an explicit symbol list equals a chain of full outer joins on
-    date; dates where a symbol has no bar hold nulls in its columns.
-    """
-    fields = {"Open": "open", "High": "high", "Low": "low", "Close": "close",
-              "Adj_Close": "adj_close", "Volume": "volume"}
-    sel = bars.filter(F.col("symbol").isin(symbols))
-    aliases = [f"s{i}" for i in range(len(symbols))]
-    tagged = sel.withColumn("__alias", F.coalesce(*[
-        F.when(F.col("symbol") == s, F.lit(a)) for s, a in zip(symbols, aliases)]))
-    pivot = tagged.groupBy("bar_date").pivot("__alias", aliases).agg(
-        *[F.first(col).alias(name) for name, col in fields.items()])
-    names = ["Date"] + [f"{name}_{s}" for s in symbols for name in fields]
-    return pivot.toDF(*names).orderBy("Date")
-
-
 SYMBOLS_PER_FILE = 100
 
 

@@ -14,27 +14,6 @@ from pyspark.sql import types as T
 from tidemark.operators.strategy import BACKTEST_SCHEMA
 
 
-def write_wide_csv(panel: DataFrame, path: str) -> None:
-    """Write a wide panel as CSV with a header row, replacing earlier output."""
-    panel.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd") \
-        .csv(path)
-
-
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a wide panel CSV back: ``Date`` as a date, Volume columns as long, other fields double."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = []
-    for name in raw.columns:
-        c = F.col(f"`{name}`")
-        if name == "Date":
-            cols.append(F.try_to_date(c, "yyyy-MM-dd").alias(name))
-        elif name.startswith("Volume_"):
-            cols.append(c.try_cast("double").try_cast("long").alias(name))
-        else:
-            cols.append(c.try_cast("double").alias(name))
-    return raw.select(*cols)
-
-
 def write_wide_files(lines: DataFrame, path: str) -> None:
     """Write the lines of wide CSV files, each in its own folder, replacing earlier output."""
     (lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
