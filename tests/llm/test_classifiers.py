@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -57,6 +58,18 @@ def test_toxicity_on_held_out_rows(spark, texts):
     assert toxicity.score_texts(texts(docs), none).agg(F.max("score")).first()[0] < 0.01
 
 
+def test_many_short_terms_displace_no_long_one(texts):
+    rng = random.Random(5)
+    short = ["".join(w) for w in itertools.islice(itertools.product("bcdfghjklmnprt", repeat=3), 2100)]
+    rows = []
+    for i in range(60):  # made-up words, in another order in each text
+        words = [*short, "zulpertach"] if i % 2 else ["".join(rng.choices("aeiou", k=6)) for _ in range(300)]
+        rows.append((i, " ".join(rng.sample(words, len(words)))))
+    docs = texts(rows)
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    assert {t.text for t in model.terms} == {*short, "zulpertach"}
+
+
 def test_language_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.fit(docs.filter("doc_id % 3 <> 1"))

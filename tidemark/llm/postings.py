@@ -1,12 +1,13 @@
 """A positional inverted index of a corpus, and phrase search in it.
 
 The index is a table of segments. A segment covers a few whole documents and has,
-for each word in them, the ascending list of its positions. Segments are built and
-searched apart from each other, so neither step shuffles words.
+for each word in them, the ascending list of its positions.
 
-A phrase is found as in any search engine: the list of its rarest word, shifted by
-that word's place in the phrase, proposes where the phrase may start; the shifted
-lists of the other words, from rare to common, are intersected with it.
+A phrase is found as in any search engine. The word of it that the fewest segments have
+names the segments that may hold it, and it is compared with no other. There the list of
+the phrase's rarest word, shifted by that word's place in the phrase, proposes where the
+phrase may start; the shifted lists of the other words, from rare to common, are
+intersected with it.
 
 Words are runs of letters, digits and characters outside ASCII, with A-Z in lower
 case. A hash of 64 bits stands for a word.
@@ -25,8 +26,8 @@ from tidemark.llm.common import pick, python_stage
 from tidemark.session import shared_folder
 
 WINDOW = 13  # words that must agree in a row
-BLOCK_WORDS = 500_000  # words of one block of phrases, which bounds a worker's memory
-BROADCAST_BYTES = 32 << 20  # blocks of phrases up to this size are sent to all executors
+WINDOWS_PER_ROW = 50_000  # windows compared with a segment at once, which bounds a worker's memory
+BROADCAST_BYTES = 32 << 20  # windows up to this size in all are sent to all executors
 SEGMENTS_PER_FILE = 64
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -119,49 +120,69 @@ def build_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def phrase_blocks(items: DataFrame) -> DataFrame:
-    """The words of ``items`` (``item_id``, ``text``), many items to a row."""
+def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Every run of ``window`` words of ``items`` (``item_id``, ``text``): ``item_id``, ``words``.
+
+    An item of fewer words is one run; one without words has none.
+    """
     python_stage(items.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, lengths, hashes = [], [], []
-
-        def block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([ids], pa.list_(pa.string())),
-                 pa.array([np.concatenate(lengths).tolist()], pa.list_(pa.int64())),
-                 pa.array([np.concatenate(hashes).tobytes()], pa.binary())],
-                ["item_ids", "lengths", "words"])
-
         for batch in batches:
-            words, n = word_hashes(batch.column("text"))
-            ids += batch.column("item_id").to_pylist()
-            lengths.append(n)
-            hashes.append(words)
-            if sum(map(len, hashes)) >= BLOCK_WORDS:
-                yield block()
-                ids, lengths, hashes = [], [], []
-        if ids:
-            yield block()
+            words, lengths = word_hashes(batch.column("text"))
+            ids = batch.column("item_id")
+            for item, end in enumerate(np.cumsum(lengths)):
+                own = words[end - lengths[item]:end].view(np.int64)
+                if not len(own):
+                    continue
+                runs = np.lib.stride_tricks.sliding_window_view(own, min(window, len(own)))
+                for at in range(0, len(runs), WINDOWS_PER_ROW):
+                    part = np.ascontiguousarray(runs[at:at + WINDOWS_PER_ROW])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(ids[item], len(part)),
+                         pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * part.shape[1],
+                                                  pa.array(part.ravel()))], ["item_id", "words"])
 
     rows = pick(items, "item_id", "text").withColumn("item_id", F.col("item_id").cast("string"))
-    return rows.filter("item_id is not null").mapInArrow(
-        run, "item_ids array<string>, lengths array<bigint>, words binary")
+    return rows.mapInArrow(run, "item_id string, words array<bigint>")
 
 
-def _windows(lengths: np.ndarray, words: np.ndarray, window: int) -> tuple:
-    """Item, length and words of every window; an item shorter than that is one window."""
-    starts = np.cumsum(lengths) - lengths
-    per_item = np.where(lengths > 0, np.maximum(lengths - window, 0) + 1, 0)
-    item = np.repeat(np.arange(len(lengths)), per_item)
-    shift = np.arange(len(item)) - np.repeat(np.cumsum(per_item) - per_item, per_item)
-    size = np.minimum(lengths[item], window)
-    places = np.minimum((starts[item] + shift)[:, None] + np.arange(window), len(words) - 1)
-    return item, size, words[places] if len(words) else np.zeros((0, window), np.uint64)
+def term_segments(index: DataFrame) -> DataFrame:
+    """Which ``segment`` has which ``term``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for segment, terms in zip(batch.column("segment"), batch.column("terms").to_pylist()):
+                found = np.frombuffer(terms, np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found), pa.repeat(segment, len(found))], ["term", "segment"])
+
+    return index.select("segment", "terms").mapInArrow(run, "term bigint, segment bigint")
 
 
-def find_windows(segment: dict, item: np.ndarray, size: np.ndarray, words: np.ndarray,
-                 slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def place_windows(index: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``windows`` that each segment may hold, by the word that the fewest segments have.
+
+    Windows with a word that no segment has are left out. A row has at most about
+    ``WINDOWS_PER_ROW`` windows, so a segment may have several.
+    """
+    spark, folder = index.sparkSession, shared_folder(index.sparkSession, "windows")
+    (windows.withColumn("window", F.monotonically_increasing_id()).write.parquet(f"{folder}/windows"))
+    windows = spark.read.parquet(f"{folder}/windows")
+    words = windows.select("window", F.explode("words").alias("term"))
+    term_segments(index).join(words.select("term").distinct(), "term", "left_semi").write.parquet(f"{folder}/terms")
+    terms = spark.read.parquet(f"{folder}/terms")
+    spread = words.join(terms.groupBy("term").agg(F.count("*").alias("n")), "term", "left")
+    rarest = (spread.groupBy("window").agg(F.min_by("term", F.struct("n", "term")).alias("term"),
+                                           F.bool_or(F.col("n").isNull()).alias("missing"))
+              .filter(~F.col("missing")).select("window", "term"))
+    parts = windows.count() // WINDOWS_PER_ROW + 1
+    return (rarest.join(terms, "term").join(windows, "window")
+            .groupBy("segment", F.pmod(F.xxhash64("window"), F.lit(parts)).alias("part"))
+            .agg(F.collect_list(F.struct("item_id", "words")).alias("windows")).drop("part"))
+
+
+def find_windows(segment: dict, size: np.ndarray, words: np.ndarray, slop: int = 0
+                 ) -> tuple[np.ndarray, np.ndarray]:
     """Where windows occur in a segment: the number of the window and its first position.
 
     Each word may stand up to ``slop`` places from where the phrase has it.
@@ -170,7 +191,7 @@ def find_windows(segment: dict, item: np.ndarray, size: np.ndarray, words: np.nd
     counts = np.frombuffer(segment["counts"], np.int32).astype(np.int64)
     positions = np.frombuffer(segment["positions"], np.int32).astype(np.int64)
     none = np.zeros(0, np.int64)
-    if not len(terms) or not len(item):
+    if not len(terms) or not len(size):
         return none, none
     total = len(positions)
     # One ascending list of (term, position) holds all lists.
@@ -204,29 +225,32 @@ def find_windows(segment: dict, item: np.ndarray, size: np.ndarray, words: np.nd
     return alive[window[same]], begin[same]
 
 
-def search(index: DataFrame, blocks: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
+def search(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
     """Per document of the index with matches: its ``hits`` and ``items``.
 
     Documents are named by ``segment`` and ``nth`` (their place in it). ``hits``
     lists the covered runs of words as (start, end) within the segment, end
-    exclusive. An item of fewer words than ``window`` is searched whole.
+    exclusive. An item of fewer words than ``window`` is searched whole; one without
+    an id gives hits but is not listed. A document may have several rows.
 
-    All blocks are searched in all segments. Blocks are sent to the executors
-    whole only if their measured size allows it.
+    Windows are sent to the executors whole only if their measured size allows it;
+    otherwise the index is shuffled to them.
     """
-    blocks = blocks.checkpoint()
-    measured = blocks.agg(F.sum(F.octet_length("words") * 2)).first()[0] or 0
-    if measured <= BROADCAST_BYTES:
-        blocks = F.broadcast(blocks)
+    placed = place_windows(index, item_windows(items, window)).checkpoint()
+    size = F.aggregate("windows", F.lit(0).cast("long"), lambda n, w: n + 64 + 8 * F.size(w["words"]))
+    if (placed.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES:
+        placed = F.broadcast(placed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 segment = {c: batch.column(c)[row].as_py() for c in batch.schema.names}
-                lengths = np.array(segment["lengths"], np.int64)
-                item, size, words = _windows(
-                    lengths, np.frombuffer(segment["words"], np.uint64), window)
-                found, start = find_windows(segment, item, size, words, slop)
+                ids = [w["item_id"] for w in segment["windows"]]
+                size = np.array([len(w["words"]) for w in segment["windows"]])
+                words = np.zeros((len(ids), window), np.int64)
+                words[np.arange(window) < size[:, None]] = np.concatenate(
+                    [w["words"] for w in segment["windows"]])
+                found, start = find_windows(segment, size, words.view(np.uint64), slop)
                 if not len(found):
                     continue
                 total = int(np.sum(segment["n_words"]))
@@ -243,8 +267,7 @@ def search(index: DataFrame, blocks: DataFrame, window: int = WINDOW, slop: int
                                                    prepend=0, append=0)) + low
                     nths.append(nth)
                     hits.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
-                    items.append([segment["item_ids"][i]
-                                  for i in np.unique(item[found[owner == nth]])])
+                    items.append(sorted({ids[i] for i in found[owner == nth].tolist()} - {None}))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([segment["segment"]] * len(nths), pa.int64()),
                      pa.array(nths, pa.int32()),
@@ -253,7 +276,7 @@ def search(index: DataFrame, blocks: DataFrame, window: int = WINDOW, slop: int
                      pa.array(items, pa.list_(pa.string()))],
                     ["segment", "nth", "hits", "items"])
 
-    return index.crossJoin(blocks).mapInArrow(
+    return index.join(placed, "segment").mapInArrow(
         run, "segment bigint, nth int, hits array<struct<start:bigint,end:bigint>>, "
              "items array<string>")
 
@@ -264,14 +287,14 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW,
 
     Returns for every document ``doc_id``, ``n_words``, ``n_hit`` (its words inside
     any shared window) and ``items`` (the distinct ids of items with a window in
-    it, sorted). Null and empty texts have no words; rows that repeat are reported
-    each; without items nothing is hit.
+    it, sorted). Items without an id mark words but are not listed. Null and empty
+    texts have no words; rows that repeat are reported each; without items nothing is hit.
     """
     index = build_index(docs)
-    found = search(index, phrase_blocks(items), window, slop).groupBy("segment", "nth").agg(
+    found = search(index, items, window, slop).groupBy("segment", "nth").agg(
         F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    # Runs of several blocks may overlap, so each counts from where the last ended.
+    # Runs of several rows may overlap, so each counts from where the last ended.
     covered = F.aggregate("hits", F.struct(F.lit(0).cast("long").alias("end"),
                                            F.lit(0).cast("long").alias("n")),
                           lambda s, h: F.struct(

@@ -24,7 +24,6 @@ from tidemark.llm.common import pick, python_stage
 from tidemark.llm.near_copies import find_copies
 
 SAMPLE_ROWS = 6_000  # labelled texts to learn from, at most; see ``fit``
-LEXICON = 2_000  # terms, at most; those in most toxic texts come first
 STEM_LENGTHS = range(3, 13)
 PURITY = 20  # times as frequent in toxic texts as in others
 # A stem's log-likelihood ratio against chance. There are millions of stems, of which
@@ -235,9 +234,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
             .select("toxic", F.explode(F.array_distinct(stems)).alias("stem"))
             .groupBy("stem").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
             .filter((F.col("in_toxic") * F.log(F.col("in_toxic") / by_chance) >= EVIDENCE)
-                    & (rate > PURITY * (F.col("in_clean") + 0.5) / totals["clean"]))
-            .orderBy(F.desc("in_toxic"), "stem").limit(LEXICON * len(STEM_LENGTHS)))
-    terms = choose_terms({r["stem"]: r["in_toxic"] for r in pure.collect()})[:LEXICON]
+                    & (rate > PURITY * (F.col("in_clean") + 0.5) / totals["clean"])))
+    # The sample bounds the number of stems.
+    terms = choose_terms({r["stem"]: r["in_toxic"] for r in pure.collect()})
     rows = np.array([(*r["found"], r["toxic"]) for r in
                      sample.select(_features(terms)("text").alias("found"), "toxic").collect()], float)
     return ToxicityModel(terms, regress(rows[:, :-1], rows[:, -1]))
