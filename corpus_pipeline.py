@@ -57,12 +57,9 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret in their texts."""
     rows = _with_key(docs)
-    found = (credentials.find_secrets(_as_documents(rows))
-             .select(F.col("doc_id").alias("key"), F.concat("base", "linked").alias("spans"))
-             .filter(F.size("spans") > 0).dropDuplicates(["key"]))
-    masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
-        credentials.mask_secrets(F.col("text"), F.col("spans")))
-    return (rows.join(found, "key", "left").withColumn("text", masked)
+    runs = credentials.secret_runs(credentials.find_secrets(_as_documents(rows))).withColumnRenamed("doc_id", "key")
+    return (rows.join(runs, "key", "left")
+            .withColumn("text", credentials.mask_secrets(F.col("text"), F.col("runs")))
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 
