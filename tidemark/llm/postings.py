@@ -54,10 +54,11 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of all ``texts`` in order, and each text's number of words.
 
-    A null text has no words.
+    A null text has no words. ``in_word`` says of each byte whether words may have it, after
+    A-Z have become lower case.
     """
     texts = pa.array(["" if t is None else t for t in texts.to_pylist()], pa.large_string()) \
         if texts.null_count else texts.cast(pa.large_string())
@@ -68,7 +69,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
     folded = _FOLD[raw]
-    inside = _IN_WORD[folded]
+    inside = in_word[folded]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (byte_bpe, credentials, language, near_copies, pivot_index, postings,
-                          sharding, token_count, toxicity, url_filter)
+from tidemark.llm import (byte_bpe, credentials, jaccard_join, language, near_copies, pivot_index,
+                          postings, sharding, token_count, toxicity, url_filter)
 from tidemark.llm.common import pick, python_stage
 from tidemark.llm.url_filter import Rule
 from tidemark.session import checkpoint_root
@@ -74,6 +74,12 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_copies.find_copies(read_table(spark, root, "documents"))
 
 
+def document_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the component of documents that share most of their phrases."""
+    checkpoint_root(spark)
+    return jaccard_join.link_documents(read_table(spark, root, "documents"))
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts per kind and all spans."""
     checkpoint_root(spark)
