@@ -39,9 +39,10 @@ def test_search_against_all_sets():
     sets = [np.unique(np.where(rng.random(60) < rng.choice([0, .05, .1, .5]), rng.integers(0, 90, 60), base)
                       .astype(np.uint64))[:rng.integers(1, 61)] for _ in range(300)]
     lists = jaccard_join.InvertedLists(sets)
-    for wanted in sets:
-        near = [i for i, s in enumerate(sets) if 100 * len(np.intersect1d(s, wanted)) >= 85 * len(np.union1d(s, wanted))]
-        assert sorted(lists.search(wanted)) == near
+    for number, wanted in enumerate(sets):
+        near = [i for i, s in enumerate(sets) if i != number
+                and 100 * len(np.intersect1d(s, wanted)) >= 85 * len(np.union1d(s, wanted))]
+        assert sorted(lists.search(number)) == near
 
 
 def variants(rng, texts):

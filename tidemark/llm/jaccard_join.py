@@ -24,10 +24,10 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import pick, python_stage
+from tidemark.llm.common import pick, python_stage, stored
 from tidemark.llm.near_copies import components
 from tidemark.llm.postings import word_hashes
 
@@ -73,32 +73,32 @@ class InvertedLists:
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
-        owners = np.repeat(np.arange(len(sets)), self.sizes)
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles, kind="stable")
-        self.owners = owners[order]
-        self.terms, self.first = np.unique(shingles[order], return_index=True)
-        self.last = np.append(self.first[1:], len(shingles))
-
-    def search(self, wanted: np.ndarray) -> list[int]:
-        """The numbers of all sets similar to ``wanted``, whose shingles all have a list."""
-        at = np.searchsorted(self.terms, wanted)
-        lengths = self.last[at] - self.first[at]
-        least = least_common(len(wanted))
+        self.ends = np.cumsum(self.sizes)
+        terms, self.lists = np.unique(np.concatenate(sets), return_inverse=True)
+        # All lists in one ascending array: the number of the list, then the member.
+        self.entries = np.sort(self.lists * len(sets) + np.repeat(np.arange(len(sets)), self.sizes))
+        self.first = np.searchsorted(self.entries, np.arange(len(terms) + 1) * len(sets))
+
+    def search(self, number: int) -> list[int]:
+        """The numbers of all other sets that are similar to the set ``number``."""
+        n, size = len(self.sizes), int(self.sizes[number])
+        lists = self.lists[self.ends[number] - size:self.ends[number]]
+        lengths = self.first[lists + 1] - self.first[lists]
+        lists = lists[np.argsort(lengths, kind="stable")]
+        least = least_common(size)
         # Merging an entry costs more than probing for it where lists are long.
         long = min(least - 1, int(least / (0.01 * np.log2(lengths.max() + 1) + 1)))
-        at = at[np.argsort(lengths, kind="stable")]
-        lists = [self.owners[self.first[i]:self.last[i]] for i in at]
-        short, probed = lists[:len(lists) - long], lists[len(lists) - long:]
-        merged = heapq.merge(*[x.tolist() for x in short])
-        found = {owner: n for owner, same in groupby(merged)
-                 if (n := sum(1 for _ in same)) >= least - long}
-        candidates = np.array(list(found), np.int64)
-        common = np.array(list(found.values()), np.int64)
-        for owners in probed:
-            place = np.minimum(np.searchsorted(owners, candidates), len(owners) - 1)
-            common += owners[place] == candidates
-        return candidates[is_similar(common, len(wanted), self.sizes[candidates])].tolist()
+        alone = int((lengths == 1).sum())  # lists of no other set come first
+        short = [(self.entries[self.first[i]:self.first[i + 1]] - i * n).tolist() for i in lists[alone:size - long]]
+        found = {other: count for other, same in groupby(heapq.merge(*short))
+                 if (count := sum(1 for _ in same)) >= least - long and other != number}
+        if not found:
+            return []
+        candidates, common = np.array(list(found)), np.array(list(found.values()))
+        wanted = lists[max(size - long, alone):, None] * n + candidates
+        place = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
+        common += (self.entries[place] == wanted).sum(axis=0)
+        return candidates[is_similar(common, size, self.sizes[candidates])].tolist()
 
 
 def _linked_in_groups(groups: DataFrame, kind: str) -> DataFrame:
@@ -112,11 +112,11 @@ def _linked_in_groups(groups: DataFrame, kind: str) -> DataFrame:
                 nodes, texts = members.values.field("node"), members.values.field("text")
                 sets = shingle_sets(texts)
                 lists, known, links = InvertedLists(sets), set(), []
-                for number, wanted in enumerate(sets):
+                for number in range(len(sets)):
                     if number not in known:
-                        found = lists.search(wanted)
+                        found = lists.search(number)
                         known.update(found)
-                        links += [(number, other) for other in found if other != number]
+                        links += [(number, other) for other in found]
                 a, b = np.array(links, np.int64).reshape(-1, 2).T
                 yield pa.RecordBatch.from_arrays([nodes.take(pa.array(a)), nodes.take(pa.array(b))], ["a", "b"])
 
@@ -160,23 +160,37 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return ((shingles * _MIX) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _short_lists(bodies: DataFrame, uses: np.ndarray) -> DataFrame:
+def _content(shingles: np.ndarray) -> tuple[bytes | None, int]:
+    """A digest of a set, and a shorter one as a number."""
+    digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+    return digest, int.from_bytes(digest[:8], "little", signed=True) if digest else 0
+
+
+def _short_lists(texts: DataFrame, uses: np.ndarray) -> DataFrame:
     """The rarest shingles of each set, one of which every similar set has among its own.
 
-    ``left`` counts the shingles of the set from this one on.
+    Those that no other set has are left out. ``left`` counts the shingles of the set from
+    this one on.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = shingle_sets(batch.column("text"))
+            sets = [s for s in shingle_sets(batch.column("text")) if len(s)]
+            if not sets:
+                continue
             rare = [s[np.lexsort((s, uses[_slots(s)]))[:len(s) - least_common(len(s)) + 1]] for s in sets]
-            row = np.repeat(np.arange(len(sets)), [len(r) for r in rare])
-            left = np.concatenate([len(s) - np.arange(len(r)) for s, r in zip(sets, rare)])
-            size = np.array([len(s) for s in sets], np.int32)[row]
+            taken = [len(r) for r in rare]
+            left = np.concatenate([len(s) - np.arange(n) for s, n in zip(sets, taken)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row)), pa.array(size), pa.array(left.astype(np.int32)),
-                 pa.array(np.concatenate(rare).view(np.int64))], ["id", "size", "left", "shingle"])
+                [pa.array(np.repeat([_content(s)[1] for s in sets], taken)),
+                 pa.array(np.repeat([len(s) for s in sets], taken).astype(np.int32)),
+                 pa.array(left.astype(np.int32)), pa.array(np.concatenate(rare).view(np.int64))],
+                ["id", "size", "left", "shingle"])
 
-    return bodies.select("id", "text").mapInArrow(run, "id bigint, size int, left int, shingle bigint")
+    lists = texts.select("text").mapInArrow(run, "id bigint, size int, left int, shingle bigint")
+    whole, ordered = Window.partitionBy("shingle"), Window.partitionBy("shingle").orderBy("id")
+    return (lists.withColumns({"low": F.min("id").over(whole), "high": F.max("id").over(whole),
+                               "before": F.lag("id").over(ordered)})
+            .filter("low <> high AND (before IS NULL OR before <> id)").drop("low", "high", "before"))
 
 
 def _may_link(size: Column, left: Column, other_size: Column, other_left: Column) -> Column:
@@ -191,9 +205,10 @@ def _apart(lists: DataFrame) -> DataFrame:
     ``lists`` has the ``component`` of each set; pairs within one are left out. Components
     are paired before their members, so a large one brings no pairs of its own.
     """
+    lists = stored(lists, "lists")
     several = (lists.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b"))
                .filter("a <> b").select("shingle"))
-    lists = lists.join(several, "shingle").checkpoint()
+    lists = stored(lists.join(several, "shingle"), "lists")
     # The smaller set of a pair has all but few of its shingles in the other.
     smaller = lists.filter(_may_link(F.col("size"), F.col("left"), F.col("size"), F.col("left")))
     larger = lists.toDF(*[c if c == "shingle" else f"other_{c}" for c in lists.columns])
@@ -226,17 +241,17 @@ def _hashed(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column("text"))
-            content = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+            content, ids = zip(*map(_content, sets))
             keys = [[int((h ^ (h >> np.uint64(32))).min().view(np.int64)) for h in s * _SEEDS[:, None]]
                     if len(s) else [] for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(content, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["node", "size", "content", "keys"])
+                 pa.array(content, pa.binary()), pa.array(ids, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["node", "size", "content", "id", "keys"])
 
     kind = rows.schema["node"].dataType.simpleString()
     return rows.select("node", "text").mapInArrow(
-        run, f"node {kind}, size bigint, content binary, keys array<bigint>")
+        run, f"node {kind}, size bigint, content binary, id bigint, keys array<bigint>")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -252,15 +267,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
     kind = rows.schema["node"].dataType.simpleString()
     hashed = _hashed(rows).checkpoint()
     # Equal sets go by the least document that has them.
-    sets = (hashed.filter("size > 0").groupBy("content").agg(F.min(F.struct("node", "size", "keys")).alias("least"))
+    sets = (hashed.filter("size > 0").groupBy("content").agg(F.min(F.struct("node", "size", "id", "keys")).alias("least"))
             .select("content", "least.*").checkpoint())
 
     links = _linked_in_groups(_groups(sets, rows.dropDuplicates(["node"])), kind)
     near = components(links)
     members = sets.join(near, "node", "left").select(
-        "node", F.xxhash64("node").alias("id"), F.xxhash64(F.coalesce("root", "node")).alias("component")).checkpoint()
-    texts = rows.filter("text IS NOT NULL").withColumn("id", F.xxhash64("node"))
-    lists = _short_lists(texts, _uses(texts)).join(members.select("id", "component"), "id")
+        "node", "id", F.xxhash64(F.coalesce("root", "node")).alias("component")).checkpoint()
+    lists = _short_lists(rows, _uses(rows)).join(members.select("id", "component"), "id")
     pairs = _apart(lists).join(members.select("id", F.col("node").alias("a")), "id").join(
         members.select(F.col("id").alias("other_id"), F.col("node").alias("b")), "other_id").select("a", "b").checkpoint()
     bodies = rows.dropDuplicates(["node"])
