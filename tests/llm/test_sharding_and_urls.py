@@ -1,10 +1,11 @@
+import time
 from collections import Counter
 
 import numpy as np
 
 from tidemark.llm import sharding
 from tidemark.llm.common import pick
-from tidemark.llm.url_filter import Rule, filter_urls, split_url
+from tidemark.llm.url_filter import Index, Rule, build_index, filter_urls, split_url
 
 
 def test_jump_hash_moves_rows_only_into_a_new_shard():
@@ -33,6 +34,13 @@ def test_slots_have_no_gaps(texts):
     assert sharding.assign_shards(sharding.document_sizes(docs.limit(0)), "doc_id", 5).count() == 0
 
 
+def test_rows_with_one_key_are_numbered_in_many_parts(spark):
+    rows = spark.range(5000).selectExpr("7 AS key", "id")
+    placed = sharding.assign_shards(rows, "key", 3)
+    assert sorted(r.slot for r in placed.collect()) == list(range(5000))
+    assert rows.select(sharding.slot_part(rows).alias("part")).distinct().count() == sharding.PARTS_PER_SHARD
+
+
 def test_rules_against_plain_loops(spark):
     rules = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "a.org", "/x"),
              Rule("allow", "a.org", "/x/y")]
@@ -50,6 +58,15 @@ def test_rules_against_plain_loops(spark):
     assert Counter(r.page_id for r in got.collect()) == Counter(range(len(rows)))
 
 
+def test_hosts_with_very_many_dots(tmp_path):
+    (tmp_path / "rules").write_bytes(build_index([Rule("block", "a.org"), Rule("allow", "x.a.org", "/en/")]))
+    index = Index(str(tmp_path / "rules"))
+    start = time.perf_counter()
+    found = index.judge(["a." * 100_000 + "org", "." * 100_000 + "x.a.org", "." * 100_000], ["/", "/en/1", "/"])
+    assert found == [("a.org/", "block"), ("x.a.org/en/", "allow"), None]
+    assert time.perf_counter() - start < 1
+
+
 def test_no_rules(spark):
     pages = spark.createDataFrame([(1, "http://a.b/")], "page_id long, url string")
     assert filter_urls(pages, [], default="block").collect()[0].verdict == "block"

@@ -39,6 +39,7 @@ SIMILARITY = 0.8
 SKETCHES = 24
 SAMPLED = 5  # shingles in a sketch
 CELLS = 2_000_000  # hashes held at once for one text
+BAND = 64  # places on either side of the diagonal that an alignment may use at first
 SLOT_BITS = 18  # of the table that tells rare shingles from common ones
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -120,19 +121,40 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     in_a, in_b = (np.bincount(x, minlength=coded.max() + 1) for x in np.split(coded, [len(a)]))
     if share(head + tail + int(np.minimum(in_a, in_b).sum())) < least:
         return share(0)
-    # Longest common subsequence; bit i of a row stands for shingle i of a.
-    places: defaultdict[int, int] = defaultdict(int)
-    for i, x in enumerate(coded[:len(a)].tolist()):
-        places[x] |= 1 << i
-    width = int(total * (1 - least) / (1 + least)) + 1
-    band, every = (1 << (2 * width + 1)) - 1, (1 << len(a)) - 1
-    row = every
-    for j, x in enumerate(coded[len(a):].tolist()):
-        if x in places:
-            near = band << (j - width) if j > width else band >> (width - j)
-            match = row & places[x] & near
-            row = ((row + match) | (row - match)) & every
-    return share(head + tail + len(a) - row.bit_count())
+    # Two sequences that differ in d places align within d of the diagonal. Most pairs differ
+    # in few, so the band starts narrow and is doubled until it holds the best alignment.
+    widest = int(total * (1 - least) / (1 + least)) + 1
+    a, b = coded[:len(a)].tolist(), coded[len(a):].tolist()
+    width = min(BAND, widest)
+    while True:
+        aligned = common_in_band(a, b, width)
+        if width == widest or len(a) + len(b) - 2 * aligned <= width:
+            return share(head + tail + aligned)
+        width = min(2 * width, widest)
+
+
+def common_in_band(a: list[int], b: list[int], width: int) -> int:
+    """The longest common subsequence that strays at most ``width`` from the diagonal.
+
+    One bit per place of the band tells where ``a`` is not aligned yet; the band moves along
+    with ``b``, and bits that it leaves behind are final.
+    """
+    places: defaultdict[int, list[int]] = defaultdict(list)
+    for i, x in enumerate(a):
+        places[x].append(i)
+    last = 2 * width
+    every, top = (1 << (last + 1)) - 1, 1 << last
+    row, aligned = every, 0
+    for j, x in enumerate(b):
+        match = 0
+        for i in places.get(x, ()):
+            if 0 <= i - j + width <= last:
+                match |= 1 << (i - j + width)
+        match &= row
+        row = ((row + match) | (row ^ match)) & every
+        aligned += not row & 1
+        row = row >> 1 | top
+    return aligned + last + 1 - row.bit_count()
 
 
 def components(links: DataFrame) -> DataFrame:

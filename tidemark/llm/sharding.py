@@ -43,6 +43,11 @@ def shard_of(key: Column, shards: int) -> Column:
     return assign(F.xxhash64(key))
 
 
+def slot_part(rows: DataFrame) -> Column:
+    """The part in which a row is numbered, by all its columns: rows with one key spread."""
+    return F.pmod(F.xxhash64(*rows.columns, F.lit("slot")), F.lit(PARTS_PER_SHARD)).cast("int")
+
+
 def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     """``rows`` with ``shard``, ``slot`` and ``grown_shard``.
 
@@ -54,8 +59,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     placed = (rows
               .withColumn("shard", shard_of(F.col(key), shards))
               .withColumn("grown_shard", shard_of(F.col(key), shards + 1))
-              .withColumn("_part", F.pmod(F.xxhash64(F.col(key), F.lit("slot")),
-                                          F.lit(PARTS_PER_SHARD)).cast("int")))
+              .withColumn("_part", slot_part(rows)))
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (placed.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -56,7 +56,8 @@ def build_index(rules: Sequence[Rule]) -> bytes:
     digests = _digests([r.text for r in kept])
     order = np.argsort(digests, kind="stable")
     texts = [f"{kept[i].verdict[0]}{kept[i].text}".encode() for i in order]
-    header = json.dumps({"rules": len(kept), "paths": sorted({len(r.path) for r in kept})}).encode()
+    header = json.dumps({"rules": len(kept), "paths": sorted({len(r.path) for r in kept}),
+                         "labels": max((r.host.count(".") + 1 for r in kept), default=0)}).encode()
     header += b" " * (-len(header) % 8)
     offsets = np.cumsum([0, *map(len, texts)]).astype(np.int64)
     return b"".join([struct.pack("<q", len(header)), header, digests[order].tobytes(),
@@ -71,7 +72,7 @@ class Index:
             self.data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         start = 8 + struct.unpack_from("<q", self.data)[0]
         header = json.loads(self.data[8:start])
-        n, self.paths = header["rules"], header["paths"]
+        n, self.paths, self.labels = header["rules"], header["paths"], header["labels"]
         self.digests = np.frombuffer(self.data, np.uint64, n, start)
         self.offsets = np.frombuffer(self.data, np.int64, n + 1, start + 8 * n)
         self.strings = start + 8 * (2 * n + 1)
@@ -86,7 +87,7 @@ class Index:
         found: list[tuple[str, str] | None] = [None] * len(hosts)
         keys, owners = [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
-            labels = host.split(".")
+            labels = host.rsplit(".", self.labels)[-self.labels:]  # no rule has more
             for k in range(len(labels)):
                 suffix = ".".join(labels[k:])
                 for n in self.paths:
