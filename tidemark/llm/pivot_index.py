@@ -8,7 +8,8 @@ triangle inequality holds for them: no vector of an annulus is nearer to a query
 the query's distance to the pivot is outside the annulus.
 
 A query starts with the annulus that holds its own vector. The results found there
-bound how far it has to expand; annuli beyond are skipped.
+bound how far it has to expand among the annuli of its own pivot. What these offer tightens
+the bound, and only then does it go to those other pivots that it still reaches.
 """
 
 from __future__ import annotations
@@ -21,17 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import python_stage
+from tidemark.llm.common import stored as keep
 from tidemark.session import shared_folder
 
 PIVOTS = 32
 PIVOT_SAMPLE = 512  # vectors to choose pivots from
 ANNULUS = 1024  # vectors in a stored row, at most
-CHUNK_BYTES = 4 << 20  # queries that are compared with an annulus at once
-BROADCAST_BYTES = 32 << 20  # queries up to this size are sent to all executors
+CHUNK = 4096  # queries that are compared with an annulus at once, at most
 _SLACK = 1e-6  # for rounding, relative to the vectors' length
 
 _BLOCK = "pivot int, low double, high double, ids binary, vectors binary"
 _QUERIES = "query_ids binary, query_vectors binary, bounds binary"
+_FOUND = "query_id bigint, id bigint, score bigint"
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -135,18 +137,35 @@ def top_products(vectors: DataFrame, queries: str, k: int) -> DataFrame:
      .repartitionByRange("pivot", "distance", "id").sortWithinPartitions("pivot", "distance", "id")
      .mapInArrow(annuli, f"{_BLOCK}, {_QUERIES}").write.parquet(path))
     stored = spark.read.parquet(path)
-    asked = stored.filter(F.octet_length("query_ids") > 0).select("query_ids", "query_vectors", "bounds")
-    size = asked.agg(F.sum(F.octet_length("query_vectors"))).first()[0] or 0
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b"".join(c.to_pylist())], pa.binary()) for c in batch.columns],
-                batch.schema.names)
-
-    asked = asked.repartition(1 + size // CHUNK_BYTES).mapInArrow(joined, _QUERIES)
-    if size <= BROADCAST_BYTES:
-        asked = F.broadcast(asked)
+    blocks = stored.select(*[c.split()[0] for c in _BLOCK.split(", ")])
+    ends = {r["pivot"]: (r["low"], r["high"]) for r in
+            blocks.groupBy("pivot").agg(F.min("low").alias("low"), F.max("high").alias("high")).collect()}
+
+    def reach(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """How far from a query a vector may be whose product reaches the bound."""
+        squares = (points ** 2).sum(axis=1) + length ** 2 - 2 * bounds
+        return np.sqrt(np.maximum(squares, 0)) + _SLACK * (1 + length)
+
+    def from_pivot(points: np.ndarray, pivot: int) -> np.ndarray:
+        return _distances(np.column_stack([points, np.zeros(len(points))]), pivots[pivot][None])[:, 0]
+
+    def routed(own: bool):
+        """Queries by the pivot whose annuli they go to: their own, or all others in reach."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                home = batch.column("pivot").to_numpy()
+                ids, bounds = batch.column("query_id").to_numpy(), batch.column("bound").to_numpy()
+                points = np.frombuffer(b"".join(batch.column("point").to_pylist())).reshape(-1, width)
+                far = reach(points, bounds)
+                for pivot, (low, high) in ends.items():
+                    away = from_pivot(points, pivot)
+                    going = (home == pivot) if own else (home != pivot) & (np.maximum(low - away, away - high) <= far)
+                    if going.any():
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([pivot], pa.int32()), *[pa.array([x[going].tobytes()], pa.binary())
+                                                              for x in (ids, points, bounds)]],
+                            ["pivot", "query_ids", "query_vectors", "bounds"])
+        return run
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,12 +173,8 @@ def top_products(vectors: DataFrame, queries: str, k: int) -> DataFrame:
                 wanted = np.frombuffer(row["query_ids"], np.int64)
                 points = np.frombuffer(row["query_vectors"]).reshape(-1, width)
                 bounds = np.frombuffer(row["bounds"])
-                # As far as a vector may be whose product reaches the bound.
-                reach = np.sqrt(np.maximum(
-                    (points ** 2).sum(axis=1) + length ** 2 - 2 * bounds, 0)) + _SLACK * (1 + length)
-                away = _distances(np.column_stack([points, np.zeros(len(points))]),
-                                  pivots[row["pivot"]][None])[:, 0]
-                near = np.flatnonzero(np.maximum(row["low"] - away, away - row["high"]) <= reach)
+                away = from_pivot(points, row["pivot"])
+                near = np.flatnonzero(np.maximum(row["low"] - away, away - row["high"]) <= reach(points, bounds))
                 if not len(near):
                     continue
                 ids = np.frombuffer(row["ids"], np.int64)
@@ -172,9 +187,37 @@ def top_products(vectors: DataFrame, queries: str, k: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "id", "score"])
 
-    python_stage(spark, 64)
-    found = (stored.select("pivot", "low", "high", "ids", "vectors").crossJoin(asked)
-             .mapInArrow(expand, "query_id bigint, id bigint, score bigint"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+
+    def visited(asked: DataFrame, own: bool) -> DataFrame:
+        """The best results that one round of visits finds for each query."""
+        # Many queries travel together, but few annuli are held at once.
+        python_stage(spark, CHUNK)
+        chunks = keep(asked.mapInArrow(routed(own), f"pivot int, {_QUERIES}"), "queries")
+        python_stage(spark, 16)
+        found = blocks.join(chunks, "pivot").mapInArrow(expand, _FOUND)
+        return keep(found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k), "found")
+
+    asked = keep(_queries(stored, width), "asked")
+    first = visited(asked, own=True)
+    least = first.filter(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("least"))
+    tighter = asked.join(least, "query_id", "left").withColumn("bound", F.greatest("bound", "least")).drop("least")
+    found = first.unionByName(visited(tighter, own=False)).drop("rank")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
+
+
+def _queries(stored: DataFrame, width: int) -> DataFrame:
+    """The queries of all annuli, one to a row, with their pivot and bound."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ids = np.frombuffer(row["query_ids"], np.int64)
+                size = 8 * width
+                points = [row["query_vectors"][i * size:(i + 1) * size] for i in range(len(ids))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids), pa.array(np.full(len(ids), row["pivot"], np.int32)), pa.array(points, pa.binary()),
+                     pa.array(np.frombuffer(row["bounds"]))], ["query_id", "pivot", "point", "bound"])
+
+    return (stored.filter(F.octet_length("query_ids") > 0).select("pivot", "query_ids", "query_vectors", "bounds")
+            .mapInArrow(run, "query_id bigint, pivot int, point binary, bound double"))
