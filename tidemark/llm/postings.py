@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import pick, python_stage
+from tidemark.llm.common import pick, python_stage, stored
 from tidemark.session import shared_folder
 
 WINDOW = 13  # words that must agree in a row
 WINDOWS_PER_ROW = 50_000  # windows compared with a segment at once, which bounds a worker's memory
-BROADCAST_BYTES = 32 << 20  # windows up to this size in all are sent to all executors
+BROADCAST_BYTES = 32 << 20  # windows of all items up to this size are sent to all executors
 SEGMENTS_PER_FILE = 64
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -160,28 +160,40 @@ def term_segments(index: DataFrame) -> DataFrame:
     return index.select("segment", "terms").mapInArrow(run, "term bigint, segment bigint")
 
 
-def place_windows(index: DataFrame, windows: DataFrame) -> DataFrame:
-    """The ``windows`` that each segment may hold, by the word that the fewest segments have.
+def by_rarest_word(index: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``windows`` with the ``term`` that the fewest segments have, and where terms are.
 
-    Windows with a word that no segment has are left out. A row has at most about
-    ``WINDOWS_PER_ROW`` windows, so a segment may have several.
+    Windows with a word that no segment has are left out.
     """
-    spark, folder = index.sparkSession, shared_folder(index.sparkSession, "windows")
-    (windows.withColumn("window", F.monotonically_increasing_id()).write.parquet(f"{folder}/windows"))
-    windows = spark.read.parquet(f"{folder}/windows")
+    windows = stored(windows.withColumn("window", F.monotonically_increasing_id()), "windows")
     words = windows.select("window", F.explode("words").alias("term"))
-    term_segments(index).join(words.select("term").distinct(), "term", "left_semi").write.parquet(f"{folder}/terms")
-    terms = spark.read.parquet(f"{folder}/terms")
+    terms = stored(term_segments(index).join(words.select("term").distinct(), "term", "left_semi"), "terms")
     spread = words.join(terms.groupBy("term").agg(F.count("*").alias("n")), "term", "left")
     rarest = (spread.groupBy("window").agg(F.min_by("term", F.struct("n", "term")).alias("term"),
                                            F.bool_or(F.col("n").isNull()).alias("missing"))
               .filter(~F.col("missing")).select("window", "term"))
+    return stored(windows.join(rarest, "window"), "anchored"), terms
+
+
+def place_windows(windows: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``windows`` for each segment that has their ``term``.
+
+    A row has at most about ``WINDOWS_PER_ROW`` windows, so a segment may have several.
+    """
     parts = windows.count() // WINDOWS_PER_ROW + 1
-    return (rarest.join(terms, "term").join(windows, "window")
+    return (windows.join(terms, "term")
             .groupBy("segment", F.pmod(F.xxhash64("window"), F.lit(parts)).alias("part"))
             .agg(F.collect_list(F.struct("item_id", "words")).alias("windows")).drop("part"))
 
 
+def _matrix(words: list, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows as rows of hashes, and the words of each."""
+    size = np.array([len(w) for w in words], np.int64)
+    out = np.zeros((len(words), window), np.int64)
+    out[np.arange(window) < size[:, None]] = np.concatenate(words) if len(words) else []
+    return size, out.view(np.uint64)
+
+
 def find_windows(segment: dict, size: np.ndarray, words: np.ndarray, slop: int = 0
                  ) -> tuple[np.ndarray, np.ndarray]:
     """Where windows occur in a segment: the number of the window and its first position.
@@ -234,52 +246,60 @@ def search(index: DataFrame, items: DataFrame, window: int = WINDOW, slop: int =
     exclusive. An item of fewer words than ``window`` is searched whole; one without
     an id gives hits but is not listed. A document may have several rows.
 
-    Windows are sent to the executors whole only if their measured size allows it;
-    otherwise the index is shuffled to them.
+    If all windows together are small by their measured size, they are sent to the executors,
+    where each segment takes those whose rarest word it has. Otherwise the windows and the
+    segments that have their rarest words are joined, which shuffles the index.
     """
-    placed = place_windows(index, item_windows(items, window)).checkpoint()
-    size = F.aggregate("windows", F.lit(0).cast("long"), lambda n, w: n + 64 + 8 * F.size(w["words"]))
-    if (placed.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES:
-        placed = F.broadcast(placed)
+    windows, terms = by_rarest_word(index, item_windows(items, window))
+    size = windows.agg(F.sum(64 + 8 * F.size("words"))).first()[0] or 0
+    kind = "segment bigint, nth int, hits array<struct<start:bigint,end:bigint>>, items array<string>"
+    if size <= BROADCAST_BYTES:
+        small = windows.select("term", "item_id", "words").toPandas().sort_values("term", ignore_index=True)
+        anchors, ids = small["term"].to_numpy(np.int64).view(np.uint64), small["item_id"].to_numpy()
+        sent = index.sparkSession.sparkContext.broadcast((anchors, ids, *_matrix(list(small["words"]), window)))
+
+        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            anchors, ids, sizes, words = sent.value
+            for batch in batches:
+                for segment in batch.to_pylist():
+                    here = np.isin(anchors, np.frombuffer(segment["terms"], np.uint64))
+                    yield from _hits(segment, ids[here], sizes[here], words[here], slop)
+
+        return index.mapInArrow(look, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 segment = {c: batch.column(c)[row].as_py() for c in batch.schema.names}
-                ids = [w["item_id"] for w in segment["windows"]]
-                size = np.array([len(w["words"]) for w in segment["windows"]])
-                words = np.zeros((len(ids), window), np.int64)
-                words[np.arange(window) < size[:, None]] = np.concatenate(
-                    [w["words"] for w in segment["windows"]])
-                found, start = find_windows(segment, size, words.view(np.uint64), slop)
-                if not len(found):
-                    continue
-                total = int(np.sum(segment["n_words"]))
-                change = np.zeros(total + 1, np.int64)
-                np.add.at(change, start, 1)
-                np.add.at(change, np.minimum(start + size[found], total), -1)
-                covered = np.cumsum(change[:-1]) > 0
-                ends = np.cumsum(segment["n_words"])
-                owner = np.searchsorted(ends, start, "right")
-                nths, hits, items = [], [], []
-                for nth in np.unique(owner):
-                    low = ends[nth] - segment["n_words"][nth]
-                    edges = np.flatnonzero(np.diff(covered[low:ends[nth]].astype(np.int8),
-                                                   prepend=0, append=0)) + low
-                    nths.append(nth)
-                    hits.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
-                    items.append(sorted({ids[i] for i in found[owner == nth].tolist()} - {None}))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([segment["segment"]] * len(nths), pa.int64()),
-                     pa.array(nths, pa.int32()),
-                     pa.array(hits, pa.list_(pa.struct([("start", pa.int64()),
-                                                        ("end", pa.int64())]))),
-                     pa.array(items, pa.list_(pa.string()))],
-                    ["segment", "nth", "hits", "items"])
-
-    return index.join(placed, "segment").mapInArrow(
-        run, "segment bigint, nth int, hits array<struct<start:bigint,end:bigint>>, "
-             "items array<string>")
+                ids = np.array([w["item_id"] for w in segment["windows"]], object)
+                yield from _hits(segment, ids, *_matrix([w["words"] for w in segment["windows"]], window), slop)
+
+    return index.join(place_windows(windows, terms), "segment").mapInArrow(run, kind)
+
+
+def _hits(segment: dict, ids: np.ndarray, size: np.ndarray, words: np.ndarray, slop: int) -> Iterator[pa.RecordBatch]:
+    """What ``search`` returns for the windows of one segment, if any occurs."""
+    found, start = find_windows(segment, size, words, slop)
+    if not len(found):
+        return
+    total = int(np.sum(segment["n_words"]))
+    change = np.zeros(total + 1, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, np.minimum(start + size[found], total), -1)
+    covered = np.cumsum(change[:-1]) > 0
+    ends = np.cumsum(segment["n_words"])
+    owner = np.searchsorted(ends, start, "right")
+    nths, hits, items = [], [], []
+    for nth in np.unique(owner):
+        low = ends[nth] - segment["n_words"][nth]
+        edges = np.flatnonzero(np.diff(covered[low:ends[nth]].astype(np.int8), prepend=0, append=0)) + low
+        nths.append(nth)
+        hits.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
+        items.append(sorted(set(ids[found[owner == nth]]) - {None}))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([segment["segment"]] * len(nths), pa.int64()), pa.array(nths, pa.int32()),
+         pa.array(hits, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+         pa.array(items, pa.list_(pa.string()))], ["segment", "nth", "hits", "items"])
 
 
 def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW,
