@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from tidemark.operators import alerts as al
+from tidemark.operators import downloads
 from tidemark.operators import indicators as ind
 from tidemark.operators import ledger as led
 from tidemark.operators import model
@@ -27,6 +28,8 @@ def over_clean_bars(sql):
 CASES = {
     "bar_ingest": (q.bar_ingest, src.CLEAN_BARS_SQL),
     "bar_quarantine": (q.bar_quarantine, src.QUARANTINE_SQL),
+    "bar_version_history": (q.bar_version_history, src.BAR_VERSIONS_SQL),
+    "download_plan": (q.download_plan, over_clean_bars(downloads.DOWNLOAD_PLAN_SQL)),
     "bar_restatements": (q.bar_restatements, qual.BAR_RESTATEMENTS_SQL),
     "bar_reference_check": (q.bar_reference_check, over_clean_bars(qual.BAR_REFERENCE_CHECK_SQL)),
     "bar_gap_report": (q.bar_gap_report, over_clean_bars(qual.BAR_GAP_REPORT_SQL)),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalize_symbol, parse_number
+from tidemark.operators.strategy import backtest
+from tidemark.sources.bars import BAR_KEY
 
 
 def bar_restatements(raw: DataFrame) -> DataFrame:
@@ -33,6 +35,32 @@ def bar_restatements(raw: DataFrame) -> DataFrame:
     )
 
 
+def implausible_bars(bars: DataFrame) -> DataFrame:
+    """Bars whose close is not positive, or outside the day's range where that is known."""
+    high, low = (F.when(~F.isnan(c), F.col(c)) for c in ("high", "low"))
+    return bars.filter((F.col("close") <= 0) | (F.col("close") > high) | (F.col("close") < low))
+
+
+def implausible_price_audit(bars: DataFrame, implausible: DataFrame) -> DataFrame:
+    """Signals that exist, or are missing, only because of the ``implausible`` ones of ``bars``.
+
+    The symbols concerned are backtested twice, with and without those bars; all others
+    cannot differ and are left out. ``change`` is 'false' for a signal that only all bars
+    give, and 'missed' for one that only the plausible bars give.
+    """
+    marked = bars.select(*BAR_KEY, "close").join(implausible.select("symbol").distinct(), "symbol", "left_semi").join(
+        implausible.select(*BAR_KEY, F.lit(True).alias("implausible")), BAR_KEY, "left").fillna(False, ["implausible"])
+    versions = F.when(F.col("implausible"), F.array(F.lit("all"))).otherwise(F.array(F.lit("all"), F.lit("plausible")))
+    both = backtest(marked.withColumn("version", F.explode(versions)), keys=["version", "symbol"])
+    side = F.when(F.col("buy_signal"), "BUY").when(F.col("sell_signal"), "SELL")
+    signals = both.select("version", *BAR_KEY, "close", side.alias("side")).filter("side IS NOT NULL")
+    changed = signals.groupBy(*BAR_KEY, "side").agg(
+        F.count("*").alias("n"), F.min("version").alias("version"), F.min("close").alias("close")).filter("n = 1")
+    return changed.join(marked.select(*BAR_KEY, "implausible"), BAR_KEY).select(
+        *BAR_KEY, "side", F.when(F.col("version") == "all", "false").otherwise("missed").alias("change"),
+        "close", "implausible")
+
+
 def symbol_data_quality(raw: DataFrame, bars: DataFrame) -> DataFrame:
     """Per normalised symbol: log volume, copies, invalid closes, variants and bar coverage.
 

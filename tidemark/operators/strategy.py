@@ -232,27 +232,25 @@ PARAMETER_GRID_SELL = [55, 60, 65]
 PARAMETER_GRID_LENGTHS = [(10, 30), (20, 50), (50, 200)]
 
 
-def strategy_parameter_sweep(bars: DataFrame, buy_levels=None, sell_levels=None,
-                             lengths=None) -> DataFrame:
-    """Backtest a grid of thresholds and average lengths; one row per symbol and combination.
+def parameter_grid(buy_levels=None, sell_levels=None, lengths=None) -> list[tuple[int, int, int, int]]:
+    """All combinations of ``buy_below``, ``sell_above``, ``sma_short`` and ``sma_long``."""
+    return [(int(b), int(s), int(short), int(long))
+            for short, long in lengths or PARAMETER_GRID_LENGTHS
+            for b in buy_levels or PARAMETER_GRID_BUY for s in sell_levels or PARAMETER_GRID_SELL]
+
+
+def with_grid_returns(bars: DataFrame, combos: list[tuple[int, int, int, int]],
+                      margin: float = 0.0) -> DataFrame:
+    """Signals and strategy returns of every combination, as columns numbered by its place.
 
     Every combination is a set of columns on the same per-symbol rows: RSI
     and each distinct average length are computed once, then each
     combination's signals, position and strategy return are window columns
-    over the same partitioning and ordering. The per-symbol totals are one
-    aggregate that the partitioning already satisfies, unpivoted into one row
-    per combination. The sweep therefore sorts the bars once and costs a
-    single exchange, however large the grid; the rows are never multiplied
-    by the grid size.
-
-    The final growth is the product of ``1 + strategy_return`` over the
-    symbol's bars, taken in date order, and is null when the last bar has no
-    strategy return, as in the backtest's last cumulative value.
+    over the same partitioning and ordering. So the bars are sorted once and shuffled
+    once, however large the grid. Averages that are relatively closer than ``margin``
+    fire no signal.
     """
-    buy_levels = buy_levels or PARAMETER_GRID_BUY
-    sell_levels = sell_levels or PARAMETER_GRID_SELL
-    lengths = lengths or PARAMETER_GRID_LENGTHS
-    distinct = sorted({n for pair in lengths for n in pair})
+    distinct = sorted({n for combo in combos for n in combo[2:]})
     out = with_indicators(bars.select("symbol", "bar_date", "close"),
                           sma_short=distinct[0], sma_long=distinct[-1],
                           short_name=f"__sma_{distinct[0]}",
@@ -262,22 +260,40 @@ def strategy_parameter_sweep(bars: DataFrame, buy_levels=None, sell_levels=None,
     w = series_window()
     wc = running_window()
     out = with_daily_return(out).withColumn("__rn", F.row_number().over(w))
-    combos = [(int(b), int(s), int(short), int(long))
-              for short, long in lengths for b in buy_levels for s in sell_levels]
     signals = {}
     for i, (b, s, short, long) in enumerate(combos):
         sma_s, sma_l = F.col(f"__sma_{short}"), F.col(f"__sma_{long}")
-        signals[f"__buy{i}"] = F.coalesce((F.col("rsi") < b) & (sma_s > sma_l), F.lit(False))
-        signals[f"__sell{i}"] = F.coalesce((F.col("rsi") > s) & (sma_s < sma_l), F.lit(False))
+        apart = F.abs(sma_s - sma_l) >= margin * F.abs(sma_l) if margin else F.lit(True)
+        signals[f"__buy{i}"] = F.coalesce((F.col("rsi") < b) & (sma_s > sma_l) & apart, F.lit(False))
+        signals[f"__sell{i}"] = F.coalesce((F.col("rsi") > s) & (sma_s < sma_l) & apart, F.lit(False))
     out = out.withColumns(signals)
     out = out.withColumns({
         f"__pos{i}": F.last(F.when(F.col("__rn") == 1, F.lit(0))
                             .when(F.col(f"__buy{i}"), F.lit(1))
                             .when(F.col(f"__sell{i}"), F.lit(0)), ignorenulls=True).over(wc)
         for i in range(len(combos))})
-    out = out.withColumns({
+    return out.withColumns({
         f"__ret{i}": F.col("daily_return") * F.lag(f"__pos{i}").over(w)
         for i in range(len(combos))})
+
+
+def _combination(combo: tuple[int, int, int, int]) -> list:
+    return [F.lit(v).alias(n) for v, n in zip(combo, ("buy_below", "sell_above", "sma_short", "sma_long"))]
+
+
+def strategy_parameter_sweep(bars: DataFrame, buy_levels=None, sell_levels=None,
+                             lengths=None) -> DataFrame:
+    """Backtest a grid of thresholds and average lengths; one row per symbol and combination.
+
+    The per-symbol totals are one aggregate that the partitioning of the returns already
+    satisfies, unpivoted into one row per combination. The rows are never multiplied
+    by the grid size.
+
+    The final growth is the product of ``1 + strategy_return`` over the
+    symbol's bars, taken in date order, and is null when the last bar has no
+    strategy return, as in the backtest's last cumulative value.
+    """
+    combos = parameter_grid(buy_levels, sell_levels, lengths)
     aggs = []
     for i in range(len(combos)):
         ret = F.col(f"__ret{i}")
@@ -288,19 +304,29 @@ def strategy_parameter_sweep(bars: DataFrame, buy_levels=None, sell_levels=None,
             F.product(F.lit(1.0) + ret).alias(f"__growth{i}"),
             F.max_by(ret, "bar_date").alias(f"__last{i}"),
         ]
-    summary = out.groupBy("symbol").agg(*aggs)
+    summary = with_grid_returns(bars, combos).groupBy("symbol").agg(*aggs)
     rows = F.array(*[
-        F.struct(F.lit(b).alias("buy_below"), F.lit(s).alias("sell_above"),
-                 F.lit(short).alias("sma_short"), F.lit(long).alias("sma_long"),
+        F.struct(*_combination(combo),
                  F.col(f"__buys{i}").alias("buy_bars"),
                  F.col(f"__sells{i}").alias("sell_bars"),
                  F.col(f"__total{i}").alias("total_strategy_return"),
                  F.when(F.col(f"__last{i}").isNotNull(),
                         F.col(f"__growth{i}")).alias("final_growth"))
-        for i, (b, s, short, long) in enumerate(combos)])
+        for i, combo in enumerate(combos)])
     return summary.select("symbol", F.inline(rows))
 
 
+def yearly_grid_returns(bars: DataFrame, margin: float = 0.0) -> DataFrame:
+    """Per calendar year and combination the sum (``total``) and number (``n``) of strategy returns."""
+    combos = parameter_grid()
+    sums = with_grid_returns(bars, combos, margin).groupBy(F.year("bar_date").alias("year")).agg(
+        *[f(f"__ret{i}").alias(f"__{name}{i}") for i in range(len(combos))
+          for name, f in (("total", F.sum), ("n", F.count))])
+    rows = F.array(*[F.struct(*_combination(combo), F.col(f"__total{i}").alias("total"), F.col(f"__n{i}").alias("n"))
+                     for i, combo in enumerate(combos)])
+    return sums.select("year", F.inline(rows)).filter("n > 0")
+
+
 # Reference SQL for the full backtest of the standard rule, over a view of
 # clean bars named bars. RSI comes from the recursive walk, so this checks the
 # blocked EMA as well as the rule.

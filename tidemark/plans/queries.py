@@ -13,8 +13,10 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import account
 from tidemark.operators import alerts as al
 from tidemark.operators import distribution as dist
+from tidemark.operators import downloads
 from tidemark.operators import indicators as ind
 from tidemark.operators import ledger as led
 from tidemark.operators import model
@@ -107,6 +109,24 @@ def bars_as_of(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     return src.bars_as_of(raw, cutoff if cutoff is not None else latest_cutoff(spark, root))
 
 
+def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return every set of values that each bar has had."""
+    return _publish(spark, root, src.bar_versions(tb.raw_bars(spark, root)), "bar_version_history/versions")
+
+
+def download_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the requests for the days that listed instruments still lack."""
+    plan = downloads.download_plan(tb.instruments(spark, root), tb.raw_bars(spark, root))
+    return _publish(spark, root, plan, "download_plan/requests")
+
+
+def implausible_price_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Write the bars whose price cannot be right; return the signals that they change."""
+    bars = _keep(spark, tb.clean_bars(spark, root))
+    wrong = _publish(spark, root, qual.implausible_bars(bars), "implausible_price_audit/implausible_bars")
+    return qual.implausible_price_audit(bars, wrong)
+
+
 # Indicators.
 
 def sma(spark: SparkSession, root: str) -> DataFrame:
@@ -390,6 +410,26 @@ def strategy_vs_holding(spark: SparkSession, root: str) -> DataFrame:
         perf.adjusted_backtest(perf.adjusted_bars(tb.raw_bars(spark, root))))
 
 
+def account_simulation(spark: SparkSession, root: str) -> DataFrame:
+    """Write the trades of one cash account per currency; return the accounts day by day."""
+    bt = perf.adjusted_backtest(perf.adjusted_bars(tb.raw_bars(spark, root)))
+    bars = _keep(spark, account.account_bars(bt, tb.instruments(spark, root)))
+    made = _publish(spark, root, account.trades(bars), "account_simulation/trades")
+    return account.account_values(bars, made)
+
+
+def walk_forward_parameters(spark: SparkSession, root: str) -> DataFrame:
+    return perf.walk_forward_parameters(perf.adjusted_bars(tb.raw_bars(spark, root)))
+
+
+def model_guided_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Store a tree per test year; return what the rule earned with and without its advice."""
+    predictions = _keep(spark, model.walk_forward_predictions(
+        tb.clean_bars(spark, root), job_folder(spark, root, "model_guided_backtest/models")))
+    return perf.guided_backtest(
+        perf.adjusted_backtest(perf.adjusted_bars(tb.raw_bars(spark, root))), predictions)
+
+
 def panel_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Write and return a backtest of every ticker of every wide file, each on its own.
 

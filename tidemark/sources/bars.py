@@ -14,7 +14,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import normalize_symbol, parse_number, strip_space
@@ -109,8 +109,24 @@ def bars_as_of(raw: DataFrame, cutoff) -> DataFrame:
     return ingest_bars(raw.filter(F.col("fetched_at") <= cutoff_col))
 
 
-# Reference SQL for the clean bars, over a view named bar_fetches.
-CLEAN_BARS_SQL = r"""
+def bar_versions(raw: DataFrame) -> DataFrame:
+    """Every set of values that each bar has had, and from when to when it was the known one.
+
+    A download that repeats the values before it adds no version; a return to earlier
+    values does. Nulls equal each other, and so do NaNs. The current version has no
+    ``valid_to``. One exchange and one sort serve all steps.
+    """
+    w = Window.partitionBy(*BAR_KEY).orderBy("fetched_at", "fetch_id")
+    rows = valid_rows(raw).withColumn("next_fetch", F.lead("fetched_at").over(w))
+    # Of downloads at the same moment the one with the greatest id counts.
+    rows = rows.filter(~F.col("fetched_at").eqNullSafe(F.col("next_fetch"))).withColumn("bar", F.struct(*BAR_FIELDS))
+    rows = rows.withColumn("before", F.lag("bar").over(w)).filter(~F.col("bar").eqNullSafe(F.col("before")))
+    return rows.select(*BAR_KEY, *BAR_FIELDS, F.col("fetched_at").alias("valid_from"),
+                       F.lead("fetched_at").over(w).alias("valid_to"))
+
+
+# The start of a query over the valid rows (v) of a view named bar_fetches.
+_WITH_VALID_ROWS = r"""
 WITH v AS (
   SELECT upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g')) AS symbol, bar_date,
          open, high, low, try_cast(regexp_replace(close, '^\s+|\s+$', '', 'g') AS DOUBLE) AS close,
@@ -119,6 +135,25 @@ WITH v AS (
   WHERE regexp_full_match(regexp_replace(close, '^\s+|\s+$', '', 'g'),
                           '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
 )
+"""
+
+# Reference SQL for the versions of bars, over a view named bar_fetches.
+BAR_VERSIONS_SQL = _WITH_VALID_ROWS + """, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, bar_date, fetched_at ORDER BY fetch_id DESC) AS rn
+  FROM v WHERE isfinite(close)
+), compared AS (
+  SELECT *, {'o': open, 'h': high, 'l': low, 'c': close, 'a': adj_close, 'v': volume} AS bar,
+         lag({'o': open, 'h': high, 'l': low, 'c': close, 'a': adj_close, 'v': volume})
+           OVER (PARTITION BY symbol, bar_date ORDER BY fetched_at) AS before
+  FROM ranked WHERE rn = 1
+)
+SELECT symbol, bar_date, open, high, low, close, adj_close, volume, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY symbol, bar_date ORDER BY fetched_at) AS valid_to
+FROM compared WHERE bar IS DISTINCT FROM before
+"""
+
+# Reference SQL for the clean bars, over a view named bar_fetches.
+CLEAN_BARS_SQL = _WITH_VALID_ROWS + """
 SELECT symbol, bar_date, open, high, low, close, adj_close, volume, fetch_id, fetched_at
 FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, bar_date
