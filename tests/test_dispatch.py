@@ -1,4 +1,5 @@
 import datetime
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,38 @@ def test_stopped_run_repeats_no_recorded_delivery(spark, scratch_dir, monkeypatc
     assert read(spark, outbox).select("alert_id").distinct().count() == 40
 
 
+def test_many_groups_take_few_rounds(spark, scratch_dir, monkeypatch):
+    alerts = spark.range(300).select(F.concat(F.lit("S"), "id").alias("symbol"), F.lit("2024-01-01").cast("date")
+                                     .alias("bar_date"), F.lit("BUY").alias("side"), F.lit(1.0).alias("price"),
+                                     F.lit("made up").alias("message"))
+    reads, read = [], dispatch.read_outbox
+    monkeypatch.setattr(dispatch, "read_outbox", lambda *args: reads.append(1) or read(*args))
+    dispatch.dispatch_alerts(spark, alerts, f"{scratch_dir}/outbox", dispatch.hand_over, 1, group_size=10)
+    box = read(spark, f"{scratch_dir}/outbox")
+    assert box.count() == box.select("symbol").distinct().count() == box.select("alert_id").distinct().count() == 300
+    assert len(reads) < 10
+
+
+def test_finished_tasks_are_recorded_when_the_job_fails(spark, scratch_dir):
+    class Stop(BaseException):
+        """Ends a task, made up for the test."""
+
+    def send(payload):
+        if payload["text"] == "msg S7":
+            time.sleep(3)  # the other tasks end meanwhile
+            raise Stop
+        return True
+    alerts = spark.createDataFrame(
+        [(f"S{i}", datetime.date(2024, 1, 1), "BUY", 10.0, f"msg S{i}") for i in range(40)], ALERTS_SCHEMA)
+    outbox = f"{scratch_dir}/outbox"
+    with pytest.raises(Exception, match="Stop"):
+        dispatch.dispatch_alerts(spark, alerts, outbox, send, 1)
+    recorded = {r.symbol for r in dispatch.read_outbox(spark, outbox).collect()}
+    assert recorded and "S7" not in recorded
+    sent = dispatch.dispatch_alerts(spark, alerts, outbox, dispatch.hand_over, 2)
+    assert {r.symbol for r in sent.collect()} == {f"S{i}" for i in range(40)} - recorded
+
+
 def test_digest_is_sent_once_per_run(spark, scratch_dir):
     digest, sent = spark.createDataFrame([("done\n",)], "message string"), []
 
