@@ -82,3 +82,12 @@ def test_evaluation_statuses_and_laws(spark, scratch_dir):
     test_rows = result["split"].filter("symbol = 'LONG' and split = 'test'")
     ones = test_rows.filter("target = 1").count()
     assert long.fn + long.tp == ones and long.tn + long.fp == long.n_test - ones
+
+
+def test_nodes_of_a_level_are_split_together(monkeypatch):
+    calls, splits = [], tree._splits
+    monkeypatch.setattr(tree, "_splits", lambda *args: calls.append(1) or splits(*args))
+    x, y = np.arange(1024.0)[:, None], np.random.default_rng(1).integers(0, 2, 1024)
+    nodes = tree.fit(x, y)
+    assert len(nodes) > 500 and len(calls) < 100
+    assert (tree.predict(nodes, x) == y).all()
