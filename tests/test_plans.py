@@ -1,7 +1,10 @@
 """Physical plan shape of the main jobs."""
 
+from pyspark.sql import functions as F
+
 from tidemark.operators import ledger as led
 from tidemark.operators import strategy as strat
+from tidemark.plans import tables
 
 
 def plan_text(df):
@@ -44,3 +47,16 @@ def test_scan_prunes_columns(spark, scratch_dir):
     bars = spark.read.parquet(path)
     plan = plan_text(led.trade_ledger(strat.backtest(bars)))
     assert "volume" not in plan.split("FileScan")[1].split("\n")[0]
+
+
+def test_tasks_follow_the_length_of_the_log(spark, scratch_dir, monkeypatch):
+    log = spark.range(100).selectExpr(
+        "id AS fetch_id", "concat('S', id % 7) AS symbol", "date_add(DATE '2024-01-01', int(id)) AS bar_date",
+        "1D AS open", "1D AS high", "1D AS low", "'1.5' AS close", "1D AS adj_close", "1L AS volume",
+        "TIMESTAMP '2024-06-01 00:00:00' AS fetched_at")
+    log.write.parquet(f"{scratch_dir}/bar_fetches.parquet")
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 5)
+    bars = tables.bars_by_symbol(spark, scratch_dir)
+    assert bars.rdd.getNumPartitions() == 21 and bars.count() == 100
+    parts = bars.select("symbol", F.spark_partition_id().alias("part")).distinct()
+    assert parts.count() == 7
