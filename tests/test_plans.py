@@ -1,9 +1,12 @@
 """Physical plan shape of the main jobs."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import bars_frame
 from tidemark.operators import ledger as led
 from tidemark.operators import strategy as strat
+from tidemark.operators.model import ml_features
 from tidemark.plans import tables
 
 
@@ -40,6 +43,23 @@ def test_parameter_sweep_has_one_exchange(spark, scratch_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def stored_bars(spark, folder):
+    rows = bars_frame(spark, [100.0 + (i % 13) for i in range(300)])
+    rows.write.parquet(f"{folder}/bars")
+    return spark.read.parquet(f"{folder}/bars")
+
+
+@pytest.mark.parametrize("job", [ml_features])
+def test_all_windows_of_a_series_share_one_sort(spark, scratch_dir, job):
+    bars = stored_bars(spark, scratch_dir)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(job(bars))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Sort [") == 1 and plan.count("Exchange") == 1
+
+
 def test_scan_prunes_columns(spark, scratch_dir):
     from helpers import bars_frame
     path = f"{scratch_dir}/bars"
