@@ -49,7 +49,7 @@ def stored_bars(spark, folder):
     return spark.read.parquet(f"{folder}/bars")
 
 
-@pytest.mark.parametrize("job", [ml_features])
+@pytest.mark.parametrize("job", [strat.backtest, ml_features, strat.strategy_parameter_sweep])
 def test_all_windows_of_a_series_share_one_sort(spark, scratch_dir, job):
     bars = stored_bars(spark, scratch_dir)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
