@@ -8,6 +8,8 @@ from tidemark.operators import ledger as led
 from tidemark.operators import strategy as strat
 from tidemark.operators.model import ml_features
 from tidemark.plans import tables
+from tidemark.sources.bars import valid_rows
+from tidemark.streaming.bars import RAW_SCHEMA
 
 
 def plan_text(df):
@@ -60,6 +62,12 @@ def test_all_windows_of_a_series_share_one_sort(spark, scratch_dir, job):
     assert plan.count("Sort [") == 1 and plan.count("Exchange") == 1
 
 
+def test_close_text_is_matched_once(spark):
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    plan = plan_text(valid_rows(raw))
+    assert plan.count("RLIKE") == 1 and "trim(close" not in plan
+
+
 def test_scan_prunes_columns(spark, scratch_dir):
     from helpers import bars_frame
     path = f"{scratch_dir}/bars"
