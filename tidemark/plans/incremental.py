@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.alerts import ALERT_KEY, ALERTS_SCHEMA, signal_alerts
 from tidemark.operators.strategy import BACKTEST_SCHEMA, STATE_SCHEMA, RuleParams, continue_backtest
 from tidemark.plans import store
-from tidemark.sources.bars import BAR_KEY, latest_bars, valid_rows
+from tidemark.sources.bars import BAR_KEY, latest_bars
 
 DAYS_PER_BATCH = 366  # fetch days that one batch takes when there is a backlog
 
@@ -45,14 +45,16 @@ def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return store.latest_results(rows, ALERT_KEY).filter("standing").drop("standing")
 
 
-def changed_from(spark: SparkSession, folder: str, raw: DataFrame, batch: int) -> DataFrame:
-    """Per symbol in ``raw``, the first day whose stored close is not the one in the results.
+def changed_from(spark: SparkSession, folder: str, days: list, batch: int) -> DataFrame:
+    """Per symbol, the first bar fetched on ``days`` whose stored close is not the one in the results.
 
-    Only days that ``raw`` has are compared. Parquet statistics keep the scan to
-    partitions with bars as late as the first of them.
+    The bars to compare come from the stored partitions of these days, so the download log is
+    not read and cleaned again. Parquet statistics keep the scan to partitions with bars as
+    late as the first of them.
     """
-    keys = valid_rows(raw).select(*BAR_KEY).distinct()
-    first = keys.agg(F.min("bar_date")).first()[0]
+    fetched = store.downloaded_bars(spark, f"{folder}/bars").filter(F.col("fetched_on").isin(days))
+    keys = fetched.select(*BAR_KEY).distinct()
+    first = fetched.agg(F.min("bar_date")).first()[0]
 
     def touched(rows: DataFrame) -> DataFrame:
         return rows.filter(F.col("bar_date") >= F.lit(first)).join(keys, BAR_KEY, "left_semi")
@@ -94,10 +96,10 @@ def merge_batch(spark: SparkSession, folder: str, raw: DataFrame, batch: int, re
     ``batch`` must exceed the numbers of all finished batches; a batch that did not
     finish is repeated under its number.
     """
-    store.add_downloads(spark, f"{folder}/bars", raw)
+    days = store.add_downloads(spark, f"{folder}/bars", raw)
     if not (results or alerts):
         return
-    changed = changed_from(spark, folder, raw, batch).checkpoint()
+    changed = changed_from(spark, folder, days, batch).checkpoint()
     if changed.isEmpty():
         return
     refresh_results(spark, folder, changed, batch, params)

@@ -28,8 +28,8 @@ def downloaded_bars(spark: SparkSession, path: str) -> DataFrame:
     return stored_table(spark, path, f"{CLEAN_BARS_SCHEMA}, fetched_on date", "fetched_on")
 
 
-def add_downloads(spark: SparkSession, path: str, raw: DataFrame) -> None:
-    """Store the valid bars of ``raw`` downloads, each in the partition of its fetch day.
+def add_downloads(spark: SparkSession, path: str, raw: DataFrame) -> list:
+    """Store the valid bars of ``raw`` downloads, each in the partition of its fetch day; return the days.
 
     A bar that was downloaded several times on one day is stored once, unless a later
     download of that day arrives in a later batch. Only the partitions of the days in
@@ -45,6 +45,7 @@ def add_downloads(spark: SparkSession, path: str, raw: DataFrame) -> None:
     # The hint spreads a day with many rows over several files and gathers small ones.
     (new.join(known, [*same, as_late], "left_anti").hint("rebalance", "fetched_on")
      .write.mode("append").partitionBy("fetched_on").parquet(path))
+    return days
 
 
 def results_before(spark: SparkSession, path: str, schema: str, batch: int | None = None) -> DataFrame:
