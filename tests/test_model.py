@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,23 @@ def test_nodes_of_a_level_are_split_together(monkeypatch):
     nodes = tree.fit(x, y)
     assert len(nodes) > 500 and len(calls) < 100
     assert (tree.predict(nodes, x) == y).all()
+
+
+def test_symbols_are_fitted_and_scored_together(spark, monkeypatch):
+    calls, fit_all = [], tree.fit_all
+    monkeypatch.setattr(tree, "fit_all", lambda x, y, sizes: calls.append(len(sizes)) or fit_all(x, y, sizes))
+    monkeypatch.setattr(model, "SERIES_ROWS", 250)
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"symbol": np.repeat(["A", "B", "C", "D", None], 100), "target": rng.integers(0, 2, 500),
+                         **{name: rng.normal(size=500) for name in model.FEATURES}})
+    nodes = pd.concat(model._fit_symbols(rows[i:i + 30] for i in range(0, 500, 30)))
+    assert sum(calls) == 5 and len(calls) <= 3
+    for symbol, part in rows.groupby("symbol", dropna=False):
+        own = nodes[nodes["symbol"].isna() if symbol is None or symbol != symbol else nodes["symbol"] == symbol]
+        alone = tree.fit(part[model.FEATURES].to_numpy(), part["target"].to_numpy())
+        assert own["node_id"].tolist() == [n[0] for n in alone]
+        assert own["threshold"].dropna().tolist() == [n[2] for n in alone if n[1] >= 0]
+    test = spark.createDataFrame(rows.assign(bar_date=pd.Timestamp("2024-01-02").date())).withColumn(
+        "target", F.col("target").cast("int"))
+    scored = model.tree_predict(test, model.tree_fit(test.filter("symbol IS NULL OR symbol <> 'B'"))).toPandas()
+    assert len(scored) == 400 and (scored["target"] == scored["prediction"]).all()
