@@ -7,7 +7,7 @@ from helpers import bars_frame
 from tidemark.operators import ledger as led
 from tidemark.operators import strategy as strat
 from tidemark.operators.model import ml_features
-from tidemark.plans import tables
+from tidemark.plans import queries, tables
 from tidemark.sources.bars import valid_rows
 from tidemark.streaming.bars import RAW_SCHEMA
 
@@ -88,3 +88,16 @@ def test_tasks_follow_the_length_of_the_log(spark, scratch_dir, monkeypatch):
     assert bars.rdd.getNumPartitions() == 21 and bars.count() == 100
     parts = bars.select("symbol", F.spark_partition_id().alias("part")).distinct()
     assert parts.count() == 7
+
+
+def test_all_shuffles_of_long_jobs_follow_the_length_of_the_log(spark, scratch_dir, monkeypatch):
+    width = "spark.sql.shuffle.partitions"
+    before = int(spark.conf.get(width))
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{scratch_dir}/bar_fetches.parquet")
+    spark.range(3).selectExpr("id AS run_id", "'A' AS symbol", "DATE '2024-01-01' AS as_of", "5 AS lookback_days",
+                              "TIMESTAMP '2024-06-01 00:00:00' AS requested_at") \
+        .write.parquet(f"{scratch_dir}/run_requests.parquet")
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 1)
+    audit = queries.run_replay_audit(spark, scratch_dir)
+    assert int(audit.sparkSession.conf.get(width)) > 3 * 180 and int(spark.conf.get(width)) == before
+    assert audit.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
