@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import bars_frame
 from tidemark.operators import ledger as led
+from tidemark.operators import performance as perf
 from tidemark.operators import strategy as strat
 from tidemark.operators.model import ml_features
 from tidemark.plans import queries, tables
@@ -101,3 +102,9 @@ def test_all_shuffles_of_long_jobs_follow_the_length_of_the_log(spark, scratch_d
     audit = queries.run_replay_audit(spark, scratch_dir)
     assert int(audit.sparkSession.conf.get(width)) > 3 * 180 and int(spark.conf.get(width)) == before
     assert audit.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+
+
+def test_adjustment_steps_read_the_log_once(spark, scratch_dir):
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{scratch_dir}/log")
+    plan = plan_text(perf.adjusted_bars(spark.read.parquet(f"{scratch_dir}/log")))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 3
