@@ -78,6 +78,22 @@ def test_only_the_partition_of_a_late_row_grows(spark, scratch_dir):
     assert_equals_rebuild(spark, scratch_dir, log(spark, rows))
 
 
+def test_downloads_of_many_days_lie_in_one_partition_per_month(spark, scratch_dir):
+    rows = sum((download(fetch, range(fetch, fetch + 4)) for fetch in range(1, 20)), [])
+    incremental.merge_new_days(spark, log(spark, rows), scratch_dir)
+    assert {f.split("fetched_on=")[1][:10] for f in files_below(f"{scratch_dir}/bars")} == {"2024-06-01"}
+    assert_equals_rebuild(spark, scratch_dir, log(spark, rows))
+
+
+def test_results_hold_until_the_first_bar_of_a_later_batch(spark):
+    day = datetime.date(2024, 1, 1)
+    rows = spark.createDataFrame(
+        [(s, day + datetime.timedelta(days=i), batch, batch)
+         for s, first, batch in (("A", 0, 0), ("A", 4, 1), ("A", 2, 2), ("B", 0, 1), ("B", 5, 2))
+         for i in range(first, 6)], "symbol string, bar_date date, value int, batch bigint")
+    assert _sorted(store.latest_series(rows)) == _sorted(store.latest_results(rows))
+
+
 def test_bars_downloaded_again_with_the_same_close_are_not_computed_again(spark, scratch_dir):
     rows = download(1, range(10, 70))
     incremental.merge_new_days(spark, log(spark, rows), scratch_dir)

@@ -36,7 +36,7 @@ def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_results(spark: SparkSession, folder: str) -> DataFrame:
     """The backtest of the stored bars, with MACD and the state that later bars follow on."""
-    return store.latest_results(store.results_before(spark, f"{folder}/results", RESULTS_SCHEMA))
+    return store.latest_series(store.results_before(spark, f"{folder}/results", RESULTS_SCHEMA))
 
 
 def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,23 +45,31 @@ def stored_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return store.latest_results(rows, ALERT_KEY).filter("standing").drop("standing")
 
 
-def changed_from(spark: SparkSession, folder: str, days: list, batch: int) -> DataFrame:
-    """Per symbol, the first bar fetched on ``days`` whose stored close is not the one in the results.
+def _closes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored downloads with the close alone, which is all that results are computed from."""
+    return store.downloaded_bars(spark, f"{folder}/bars").select(
+        *BAR_KEY, "close", "fetched_at", "fetch_id", "fetched_on")
 
-    The bars to compare come from the stored partitions of these days, so the download log is
+
+def changed_from(spark: SparkSession, folder: str, months: list, batch: int) -> DataFrame:
+    """Per symbol, the first bar fetched in ``months`` whose stored close is not the one in the results.
+
+    The bars to compare come from the stored partitions of these months, so the download log is
     not read and cleaned again. Parquet statistics keep the scan to partitions with bars as
-    late as the first of them.
+    late as the first of them. As long as there are no results, every bar is new.
     """
-    fetched = store.downloaded_bars(spark, f"{folder}/bars").filter(F.col("fetched_on").isin(days))
+    stored = _closes(spark, folder)
+    fetched = stored.filter(F.col("fetched_on").isin(months))
+    results = store.results_before(spark, f"{folder}/results", RESULTS_SCHEMA, batch)
+    if results.isEmpty():
+        return fetched.groupBy("symbol").agg(F.min("bar_date").alias("from_date"))
     keys = fetched.select(*BAR_KEY).distinct()
     first = fetched.agg(F.min("bar_date")).first()[0]
 
     def touched(rows: DataFrame) -> DataFrame:
         return rows.filter(F.col("bar_date") >= F.lit(first)).join(keys, BAR_KEY, "left_semi")
-    now = latest_bars(touched(store.downloaded_bars(spark, f"{folder}/bars")))
-    known = store.latest_results(touched(
-        store.results_before(spark, f"{folder}/results", RESULTS_SCHEMA, batch)
-        .select(*BAR_KEY, F.col("close").alias("known_close"), "batch")))
+    now = latest_bars(touched(stored))
+    known = store.latest_series(touched(results.select(*BAR_KEY, F.col("close").alias("known_close"), "batch")))
     return (now.join(known, BAR_KEY, "left").filter(~F.col("close").eqNullSafe(F.col("known_close")))
             .groupBy("symbol").agg(F.min("bar_date").alias("from_date")))
 
@@ -69,9 +77,9 @@ def changed_from(spark: SparkSession, folder: str, days: list, batch: int) -> Da
 def refresh_results(spark: SparkSession, folder: str, changed: DataFrame, batch: int,
                     params: RuleParams = RuleParams()) -> None:
     """Compute the rows of the ``changed`` symbols from their ``from_date`` on."""
-    bars = store.downloaded_bars(spark, f"{folder}/bars").join(changed, "symbol")
+    bars = _closes(spark, folder).join(changed, "symbol")
     results = store.results_before(spark, f"{folder}/results", RESULTS_SCHEMA, batch).join(changed, "symbol")
-    kept = store.latest_results(results.filter("bar_date < from_date").drop("from_date"))
+    kept = store.latest_series(results.filter("bar_date < from_date").drop("from_date"))
     latest = Window.partitionBy("symbol").orderBy(F.desc("bar_date"))
     recent = kept.withColumn("nth", F.row_number().over(latest)).filter(F.col("nth") <= params.sma_long)
     store.write_results(continue_backtest(latest_bars(bars.filter("bar_date >= from_date")), recent, params),
@@ -96,10 +104,10 @@ def merge_batch(spark: SparkSession, folder: str, raw: DataFrame, batch: int, re
     ``batch`` must exceed the numbers of all finished batches; a batch that did not
     finish is repeated under its number.
     """
-    days = store.add_downloads(spark, f"{folder}/bars", raw)
+    months = store.add_downloads(spark, f"{folder}/bars", raw)
     if not (results or alerts):
         return
-    changed = changed_from(spark, folder, days, batch).checkpoint()
+    changed = changed_from(spark, folder, months, batch).checkpoint()
     if changed.isEmpty():
         return
     refresh_results(spark, folder, changed, batch, params)
