@@ -58,6 +58,20 @@ def test_split_sizes(spark):
     assert last_train < first_test
 
 
+def test_rows_without_a_feature_belong_to_no_part(spark):
+    feats = feature_rows(spark, {"A": 10, "B": 3}).withColumn(
+        "volume", F.when((F.col("symbol") == "B") | (F.col("target") == 1), F.col("volume")))
+    parts = chronological_parts(model.chronological_split(feats))
+    assert parts == {"A": [None, "train"] * 4 + [None, "test"], "B": ["train", "train", "test"]}
+
+
+def chronological_parts(split):
+    found = {}
+    for r in split.orderBy("symbol", "bar_date").collect():
+        found.setdefault(r.symbol, []).append(r.split)
+    return found
+
+
 def test_confusion_counts(spark):
     actual, predicted = [0, 0, 1, 1, 1], [0, 1, 1, 1, 0]
     rows = [("A", d, a, p) for d, a, p in zip(days(5), actual, predicted)]
